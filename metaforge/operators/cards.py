@@ -19,6 +19,7 @@ from metaforge.functions.html import absolute, attr, element_inner, has_element,
 from metaforge.functions.text import scrub_deleted, scrub_runs, strip_space
 from metaforge.operators.normalize import CREATURE_TYPE
 from metaforge.sources.documents import fits
+from metaforge.sources.tables import shared_dir
 
 PRINT_PATH = r"/cards/[^/?#]+/[0-9]+"
 # Print links followed from a search page: set code of letters or digits only, so
@@ -283,13 +284,23 @@ def evolution_lines(pages: DataFrame) -> DataFrame:
     unique = per_name.where(F.col("n_prev") == 1).select("name", "parent")
     n_names = names.count()
     cap = n_names + 1
-    state = unique.select("name", F.col("parent").alias("anc"), F.lit(1).alias("dist"))
+    shared_dir(pages.sparkSession)
+    open_names = unique.select(F.col("name").alias("anc"))
+    state = unique.select("name", F.col("parent").alias("anc"), F.lit(1).alias("dist")).checkpoint()
     for _ in range(max(1, int(n_names).bit_length() + 1)):
+        still_open = state.where(F.col("dist") < cap).join(open_names, "anc", "left_semi")
+        if still_open.isEmpty():
+            break
         hop = state.select(F.col("name").alias("anc"), F.col("anc").alias("next"), F.col("dist").alias("step"))
-        state = state.join(hop, "anc", "left").select(
-            "name",
-            F.coalesce("next", "anc").alias("anc"),
-            F.least(F.col("dist") + F.coalesce("step", F.lit(0)), F.lit(cap)).alias("dist"),
+        # Each round reads the previous state twice; checkpointing keeps the plan flat.
+        state = (
+            state.join(hop, "anc", "left")
+            .select(
+                "name",
+                F.coalesce("next", "anc").alias("anc"),
+                F.least(F.col("dist") + F.coalesce("step", F.lit(0)), F.lit(cap)).alias("dist"),
+            )
+            .checkpoint()
         )
     # The walk ends at a name without a single previous name; it is a root only when
     # that name has no previous edge at all and no cycle was met on the way.
