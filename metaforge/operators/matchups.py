@@ -20,10 +20,13 @@ MIN_WINS = 1
 
 def winners_losers(match_df: DataFrame, decks: DataFrame) -> DataFrame:
     """Decisive matches between two different players whose decks in that tournament
-    both exist, with both archetypes (which may be null). Rematches are kept."""
+    both exist, with both archetypes (which may be null). Rematches are kept; a
+    ``match_id`` column, when present, is carried along."""
+    extra = [c for c in ("match_id",) if c in match_df.columns]
     decisive = match_df.where(
         F.col("match_winner").isNotNull() & (F.col("player1_id") != F.col("player2_id"))
     ).select(
+        *extra,
         "tournament_id",
         F.col("match_winner").alias("winner_id"),
         F.when(F.col("match_winner") == F.col("player1_id"), F.col("player2_id"))
@@ -40,7 +43,7 @@ def winners_losers(match_df: DataFrame, decks: DataFrame) -> DataFrame:
     return (
         decisive.join(win, ["tournament_id", "winner_id"])
         .join(lose, ["tournament_id", "looser_id"])
-        .select("tournament_id", "winner_id", "looser_id", "winner_deck_name", "looser_deck_name")
+        .select(*extra, "tournament_id", "winner_id", "looser_id", "winner_deck_name", "looser_deck_name")
     )
 
 

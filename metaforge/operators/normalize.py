@@ -237,7 +237,8 @@ def deck_cards(docs: DataFrame) -> DataFrame:
 
 def deck_match_results(match_df: DataFrame) -> DataFrame:
     """Both sides of every match as deck rows with 0/1 win, draw and loss flags.
-    One scan: each match row yields an array of its two sides, then ``inline``."""
+    One scan: each match row yields an array of its two sides, then ``inline``.
+    A ``match_id`` column, when present, is carried along."""
     w = F.col("match_winner")
 
     def side(n: int, me: str, other: str) -> Column:
@@ -250,7 +251,9 @@ def deck_match_results(match_df: DataFrame) -> DataFrame:
             F.coalesce((w == F.col(other)).cast("int"), F.lit(0)).alias("losses"),
         )
 
+    extra = [c for c in ("match_id",) if c in match_df.columns]
     return match_df.select(
+        *extra,
         "tournament_id",
         F.inline(F.array(side(1, "player1_id", "player2_id"), side(2, "player2_id", "player1_id"))),
     )
