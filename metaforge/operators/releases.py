@@ -22,16 +22,18 @@ from metaforge.functions.text import strip_space
 
 PROMO_CODE = "P-A"
 
-SHEET_REASONS = [
-    ("null_code", F.col("Code_extension").isNull()),
-    ("bad_card_count", digits_int("Nb_carte").isNull()),
-    ("bad_date", day_first_date("Date").isNull()),
-]
+def _sheet_rules():
+    """Validity rules of a sheet row, in the order they are reported."""
+    return [
+        ("null_code", F.col("Code_extension").isNull()),
+        ("bad_card_count", digits_int("Nb_carte").isNull()),
+        ("bad_date", day_first_date("Date").isNull()),
+    ]
 
 
 def _reason():
     expr = None
-    for name, cond in SHEET_REASONS:
+    for name, cond in _sheet_rules():
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr
 
