@@ -8,8 +8,10 @@ The warehouse removes non-ASCII characters from names and ids in three ways:
 
 All three then strip leading and trailing white space. Java regular expressions
 work on code points, so a character outside the Basic Multilingual Plane counts as
-one character, and ``\\s`` is ASCII-only. ``trim`` would leave tabs and newlines,
-hence the explicit edge pattern.
+one character. ``trim`` would leave tabs and newlines, hence ``btrim`` with the
+explicit set of ASCII white space. A value whose byte length equals its character
+length is pure ASCII and skips the regular expression entirely, which is the
+common case for ids and the hot path of every flattening job.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 NON_ASCII = r"[^\x00-\x7F]"
 NON_ASCII_RUN = r"[^\x00-\x7F]+"
 # ASCII white space as Python's str.strip() sees it: space, \t \n \v \f \r and \x1c-\x1f.
-EDGE_SPACE = r"^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+EDGE_SPACE_CHARS = " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f"
 # Characters a card URL keeps when it becomes a card id: letters, digits, '_' and -./:?=&
 URL_DISALLOWED = r"[^\p{L}\p{N}_./:?=&-]"
 
@@ -34,23 +36,28 @@ def _col(c: Column | str) -> Column:
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing ASCII white space, tabs and newlines included."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(EDGE_SPACE_CHARS))
+
+
+def _replace_non_ascii(c: Column, pattern: str, replacement: str) -> Column:
+    """``regexp_replace`` run only on values holding a non-ASCII character."""
+    return F.when(F.octet_length(c) == F.length(c), c).otherwise(F.regexp_replace(c, pattern, replacement))
 
 
 def scrub(c: Column | str, null_as_empty: bool = False) -> Column:
     """Each non-ASCII character becomes one space, then outer white space goes."""
-    out = strip_space(F.regexp_replace(_col(c), NON_ASCII, " "))
+    out = strip_space(_replace_non_ascii(_col(c), NON_ASCII, " "))
     return F.coalesce(out, F.lit("")) if null_as_empty else out
 
 
 def scrub_runs(c: Column | str) -> Column:
     """Each run of non-ASCII characters becomes one space, then outer white space goes."""
-    return strip_space(F.regexp_replace(_col(c), NON_ASCII_RUN, " "))
+    return strip_space(_replace_non_ascii(_col(c), NON_ASCII_RUN, " "))
 
 
 def scrub_deleted(c: Column | str) -> Column:
     """Non-ASCII characters are deleted, then outer white space goes."""
-    return strip_space(F.regexp_replace(_col(c), NON_ASCII, ""))
+    return strip_space(_replace_non_ascii(_col(c), NON_ASCII, ""))
 
 
 def clean_url(c: Column | str) -> Column:

@@ -60,20 +60,18 @@ def matchup_wins(wl: DataFrame) -> DataFrame:
 def head_to_head(wins: DataFrame) -> DataFrame:
     """Wins, losses and total per ordered pair that met in either direction.
 
-    Each counted pair contributes its wins to (winner, loser) and its losses to
-    (loser, winner); one aggregation then fills the gaps with zeros, so no outer
-    join is needed."""
+    Each counted pair yields two rows in one pass: its wins for (winner, loser) and
+    the same count as losses for (loser, winner). One aggregation then fills the
+    gaps with zeros, so neither an outer join nor a second read of the counts is
+    needed."""
+    w, l, n = F.col("winner_deck_name"), F.col("looser_deck_name"), F.col("wins")
+    zero = F.lit(0).cast("long")
     both = wins.select(
-        F.col("winner_deck_name").alias("counter"),
-        F.col("looser_deck_name").alias("deck_name"),
-        F.col("wins").alias("w"),
-        F.lit(0).cast("long").alias("l"),
-    ).unionByName(
-        wins.select(
-            F.col("looser_deck_name").alias("counter"),
-            F.col("winner_deck_name").alias("deck_name"),
-            F.lit(0).cast("long").alias("w"),
-            F.col("wins").alias("l"),
+        F.inline(
+            F.array(
+                F.struct(w.alias("counter"), l.alias("deck_name"), n.alias("w"), zero.alias("l")),
+                F.struct(l.alias("counter"), w.alias("deck_name"), zero.alias("w"), n.alias("l")),
+            )
         )
     )
     return (

@@ -101,62 +101,65 @@ def deck_lines(docs: DataFrame) -> DataFrame:
 def cards(docs: DataFrame) -> DataFrame:
     """Distinct card prints keyed by cleaned URL; the last line seen wins."""
     lines = deck_lines(docs).where(non_empty("l.url") & non_empty("l.name") & non_empty("l.type"))
+    # The winning raw name and type are scrubbed after the aggregation, once per card.
     return (
         lines.select(
             clean_url("l.url").alias("card_id"),
-            F.struct(scrub("l.name").alias("card_name"), scrub("l.type").alias("card_type")).alias("v"),
+            F.struct(F.col("l.name").alias("name"), F.col("l.type").alias("type")).alias("v"),
             F.struct("landed_at", "file_path", "pos", "line_pos").alias("o"),
         )
         .where(F.col("card_id") != "")
         .groupBy("card_id")
         .agg(F.max_by("v", "o").alias("v"))
-        .select("card_id", "v.card_name", "v.card_type")
-    )
-
-
-def _valid_side(r: Column) -> Column:
-    return r.isNotNull() & non_empty(r["player_id"]) & integer_text(r["score"]).isNotNull()
-
-
-def two_sided(matches: Column) -> Column:
-    """Match elements with exactly two results, each with an id and an integer score."""
-    return F.filter(
-        matches,
-        lambda m: F.coalesce(
-            (F.size(m["match_results"]) == 2)
-            & _valid_side(F.get(m["match_results"], 0))
-            & _valid_side(F.get(m["match_results"], 1)),
-            F.lit(False),
-        ),
+        .select("card_id", scrub("v.name").alias("card_name"), scrub("v.type").alias("card_type"))
     )
 
 
 def match_rows(docs: DataFrame) -> DataFrame:
     """Two-sided matches with scores and winner, carrying document order columns
-    (``file_path``, ``landed_at``, ``match_pos`` counting kept matches from 1)."""
+    (``file_path``, ``landed_at`` and ``match_pos``, the 1-based position of the
+    match element in the document).
+
+    A match counts when it has exactly two results, each with a non-empty player id
+    and a score written as ASCII digits; ids are scrubbed and the reserved id renamed.
+    """
     rows = docs.select(
-        "file_path",
-        "landed_at",
-        scrub("id").alias("tournament_id"),
-        F.posexplode(two_sided(F.col("matches"))).alias("match_pos", "m"),
+        "file_path", "landed_at", scrub("id").alias("tournament_id"), F.posexplode("matches").alias("pos", "m")
     )
     r1 = F.get(F.col("m.match_results"), 0)
     r2 = F.get(F.col("m.match_results"), 1)
-    out = rows.select(
+    parsed = rows.select(
         "file_path",
         "landed_at",
-        (F.col("match_pos") + 1).alias("match_pos"),
+        (F.col("pos") + 1).alias("match_pos"),
         "tournament_id",
-        rename_reserved(scrub(r1["player_id"])).alias("player1_id"),
+        F.coalesce(F.size("m.match_results") == 2, F.lit(False)).alias("two"),
+        r1["player_id"].alias("raw1"),
         integer_text(r1["score"]).alias("player1_score"),
-        rename_reserved(scrub(r2["player_id"])).alias("player2_id"),
+        r2["player_id"].alias("raw2"),
         integer_text(r2["score"]).alias("player2_score"),
+    ).where(
+        F.col("two")
+        & non_empty("raw1")
+        & non_empty("raw2")
+        & F.col("player1_score").isNotNull()
+        & F.col("player2_score").isNotNull()
+    )
+    p1, p2 = rename_reserved(scrub("raw1")), rename_reserved(scrub("raw2"))
+    s1, s2 = F.col("player1_score"), F.col("player2_score")
+    out = parsed.select(
+        "file_path",
+        "landed_at",
+        "match_pos",
+        "tournament_id",
+        p1.alias("player1_id"),
+        s1,
+        p2.alias("player2_id"),
+        s2,
     )
     return out.withColumn(
         "match_winner",
-        F.when(F.col("player1_score") > F.col("player2_score"), F.col("player1_id")).when(
-            F.col("player2_score") > F.col("player1_score"), F.col("player2_id")
-        ),
+        F.when(s1 > s2, F.col("player1_id")).when(s2 > s1, F.col("player2_id")),
     )
 
 
@@ -177,17 +180,43 @@ def _latest_entry(entries: DataFrame, value: Column) -> DataFrame:
     )
 
 
-def deck_entries(docs: DataFrame) -> DataFrame:
-    """Player entries with scrubbed ids and non-empty scrubbed card names."""
-    return player_entries(docs).select(
-        "file_path",
-        "landed_at",
-        "pos",
-        scrub("p.id", null_as_empty=True).alias("player_id"),
-        scrub("doc_id", null_as_empty=True).alias("tournament_id"),
-        F.filter(F.transform("p.decklist", lambda l: scrub(l["name"])), lambda n: n != "").alias("names"),
-        F.col("p.decklist").alias("decklist"),
-    ).where((F.col("player_id") != "") & (F.col("tournament_id") != ""))
+def deck_entries(docs: DataFrame, with_lines: bool = False) -> DataFrame:
+    """Player entries with scrubbed ids and their non-empty scrubbed card names
+    (``names``), or with ``with_lines`` their valid print lines (``lines``) instead.
+
+    Per-player and per-line values are computed inside the players array before it
+    is exploded, so each is evaluated once whatever filters and joins follow."""
+
+    def entry(p: Column) -> Column:
+        fields = [scrub(p["id"], null_as_empty=True).alias("player_id")]
+        if not with_lines:
+            names = F.filter(F.transform(p["decklist"], lambda l: scrub(l["name"])), lambda n: n != "")
+            fields.append(names.alias("names"))
+        else:
+            lines = F.transform(
+                p["decklist"],
+                lambda l, i: F.struct(
+                    clean_url(l["url"]).alias("card_id"),
+                    l["name"].alias("raw_name"),
+                    count_or_one(l["count"]).alias("count"),
+                    (i + 1).alias("line_pos"),
+                ),
+            )
+            kept = F.filter(lines, lambda x: (F.coalesce(x["card_id"], F.lit("")) != "") & x["count"].isNotNull())
+            fields.append(kept.alias("lines"))
+        return F.struct(*fields)
+
+    return (
+        docs.select(
+            "file_path",
+            "landed_at",
+            scrub("id", null_as_empty=True).alias("tournament_id"),
+            F.transform("players", entry).alias("entries"),
+        )
+        .select("file_path", "landed_at", "tournament_id", F.posexplode("entries").alias("pos", "e"))
+        .select("file_path", "landed_at", (F.col("pos") + 1).alias("pos"), "tournament_id", "e.*")
+        .where((F.col("player_id") != "") & (F.col("tournament_id") != ""))
+    )
 
 
 def deck_compositions(docs: DataFrame) -> DataFrame:
@@ -205,31 +234,21 @@ def deck_compositions(docs: DataFrame) -> DataFrame:
 def deck_cards(docs: DataFrame) -> DataFrame:
     """Quantity of each print in each deck: the largest listed count (not the sum);
     card_name is the scrubbed name of the deck's last line of that print."""
-    lines = F.transform(
-        F.col("decklist"),
-        lambda l, i: F.struct(
-            clean_url(l["url"]).alias("card_id"),
-            scrub(l["name"]).alias("card_name"),
-            count_or_one(l["count"]).alias("count"),
-            (i + 1).alias("line_pos"),
-        ),
-    )
-    kept = F.filter(lines, lambda x: (F.coalesce(x["card_id"], F.lit("")) != "") & x["count"].isNotNull())
-    entries = deck_entries(docs).withColumn("lines", kept).where(F.size("lines") > 0)
+    entries = deck_entries(docs, with_lines=True).where(F.size("lines") > 0)
     latest = _latest_entry(entries, F.col("lines"))
     return (
         latest.select("player_id", "tournament_id", F.explode("v").alias("l"))
         .groupBy("player_id", "tournament_id", F.col("l.card_id").alias("card_id"))
         .agg(
             F.max("l.count").alias("count"),
-            F.max_by("l.card_name", "l.line_pos").alias("card_name"),
+            F.max_by("l.raw_name", "l.line_pos").alias("raw_name"),
         )
         .select(
             deck_key("player_id", "tournament_id").alias("deck_id"),
             "player_id",
             "tournament_id",
             "card_id",
-            "card_name",
+            scrub("raw_name").alias("card_name"),
             F.col("count").cast("int").alias("count"),
         )
     )

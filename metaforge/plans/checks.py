@@ -39,7 +39,7 @@ def clean_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tournament id, player id, page kind and round of each site page URL."""
-    pages = Inputs(spark, data_dir).table("tourney_pages").select("url")
+    pages = Inputs(spark, data_dir).pages("tourney_pages").select("url")
     path = F.regexp_extract(F.col("url"), r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]+([^?#]*)", 1)
     segs = F.filter(F.split(path, "/"), lambda s: s != "")
     def seg(n: int):

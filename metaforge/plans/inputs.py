@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from metaforge.operators import cards as C
 from metaforge.operators import normalize as N
 from metaforge.sources.documents import current_documents, read_documents
-from metaforge.sources.tables import read_table
+from metaforge.sources.tables import read_table, shared_dir
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of a small derived table in the shared checkpoint folder:
+    computed once, lineage cut, and safe against the loss of any executor."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 class Inputs:
@@ -31,6 +38,10 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return self._get(f"table:{name}", lambda: read_table(self.spark, self.data_dir, name))
 
+    def pages(self, name: str) -> DataFrame:
+        """A stored page table, spread over the cores for the markup extraction."""
+        return self._get(f"pages:{name}", lambda: read_table(self.spark, self.data_dir, name, spread_on="url"))
+
     def raw_documents(self) -> DataFrame:
         return self._get("raw_docs", lambda: read_documents(self.spark, self.data_dir))
 
@@ -43,10 +54,14 @@ class Inputs:
         return self._get("docs_all", lambda: current_documents(self.raw_documents(), keep_unkeyed=True))
 
     def card_pages(self) -> DataFrame:
-        return self.table("card_pages")
+        return self.pages("card_pages")
 
     def cards(self) -> DataFrame:
-        return self._get("cards", lambda: N.cards(self.documents_with_unkeyed()))
+        """The card table. It is bounded by the card catalogue, not by the number of
+        tournaments, so it is checkpointed once (to the shared checkpoint folder) and
+        every later step of the job reads that small copy instead of re-deriving it
+        from the documents."""
+        return self._get("cards", lambda: checkpointed(N.cards(self.documents_with_unkeyed())))
 
     def tournaments(self) -> DataFrame:
         return self._get("tournaments", lambda: N.tournaments(self.documents()))
@@ -58,7 +73,8 @@ class Inputs:
         return self._get("decks", lambda: N.deck_compositions(self.documents()))
 
     def card_evolve(self) -> DataFrame:
-        return self._get("card_evolve", lambda: C.card_evolve(self.cards(), self.card_pages()))
+        """Evolution edges and final flags, checkpointed like the card table."""
+        return self._get("card_evolve", lambda: checkpointed(C.card_evolve(self.cards(), self.card_pages())))
 
     def final_flags(self) -> DataFrame:
         return self._get(

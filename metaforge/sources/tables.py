@@ -13,9 +13,24 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one stored Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_on: str | None = None) -> DataFrame:
+    """Read one stored Parquet table ``<data_dir>/<name>.parquet``.
+
+    With ``spread_on`` (a unique column), a scan that yields fewer input splits than
+    the cluster has cores is hash-partitioned on that column, so per-row work before
+    the first shuffle (exploding nested documents, reading page markup) runs on every
+    core. Large tables come in many splits and are read as they are, with no shuffle.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df, spread_on) if spread_on else df
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` when it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
 
 
 def shared_dir(spark: SparkSession) -> str:
