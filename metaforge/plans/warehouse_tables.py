@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from metaforge.operators import cards as C
 from metaforge.operators import normalize as N
 from metaforge.operators import releases as R
-from metaforge.operators.sequence import number_rows
+from metaforge.operators.sequence import distinct_ids, number_rows
 from metaforge.plans.inputs import Inputs
+from metaforge.sources.files import write_table
+from metaforge.sources.tables import run_dir
 
 
 def tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +54,19 @@ def final_stage_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).final_flags()
 
 
+def write_card_evolve(evolve: DataFrame, path: str) -> DataFrame:
+    """Write the evolution table with a dense surrogate ``card_evolve_id`` (1..n)."""
+    numbered = distinct_ids(evolve, ["card_id", "card_previous_url"], "card_evolve_id")
+    return write_table(
+        numbered.select("card_evolve_id", "card_id", "card_previous_evolve", "card_previous_url", "card_poke_finale"),
+        path,
+    )
+
+
 def card_evolution_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).card_evolve()
+    """Build and write the card evolution table; return its rows without the id."""
+    table = write_card_evolve(Inputs(spark, data_dir).card_evolve(), f"{run_dir(spark, 'card_evolve')}/card_evolve")
+    return table.select("card_id", "card_previous_evolve", "card_previous_url", "card_poke_finale")
 
 
 def surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +79,15 @@ def surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def write_releases(sheet: DataFrame, out_dir: str) -> DataFrame:
+    """Write the release table to ``out_dir/extension`` and the skipped sheet rows,
+    with their row number and reason, to ``out_dir/extension_rejects``."""
+    R.release_rejects(sheet).write.mode("overwrite").parquet(f"{out_dir}/extension_rejects")
+    return write_table(R.load_releases(sheet), f"{out_dir}/extension")
+
+
 def release_calendar_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.load_releases(Inputs(spark, data_dir).table("release_sheet"))
+    return write_releases(Inputs(spark, data_dir).table("release_sheet"), run_dir(spark, "extension"))
 
 
 def earliest_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +101,10 @@ def release_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tournament_release_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the tournament table tagged with its release and write it."""
     i = Inputs(spark, data_dir)
-    return R.release_asof(i.tournaments(), R.load_releases(i.table("release_sheet")))
+    tagged = R.release_asof(i.tournaments(), R.load_releases(i.table("release_sheet")))
+    return write_table(tagged, f"{run_dir(spark, 'tournament')}/tournament")
 
 
 def extract_card_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +122,26 @@ def element_icon_links(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_card_complement(
+    cards: DataFrame, pages: DataFrame, icons: DataFrame, aliases: DataFrame, path: str, previous: DataFrame | None = None
+) -> DataFrame:
+    """Write the card detail table to ``path``. With the ``previous`` table, only
+    cards that have no detail row yet are read from their pages; known rows are kept
+    as they are. ``path`` must differ from the location ``previous`` was read from."""
+    todo = cards if previous is None else C.pending_cards(cards, previous)
+    fresh = C.card_complement(todo, pages, icons, aliases)
+    return write_table(fresh if previous is None else previous.unionByName(fresh), path)
+
+
 def card_detail_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return C.card_complement(i.cards(), i.card_pages(), i.table("element_icons"), i.table("element_aliases"))
+    return refresh_card_complement(
+        i.cards(),
+        i.card_pages(),
+        i.table("element_icons"),
+        i.table("element_aliases"),
+        f"{run_dir(spark, 'card_complement')}/card_complement",
+    )
 
 
 def pending_cards(spark: SparkSession, data_dir: str) -> DataFrame:
