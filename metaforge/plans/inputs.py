@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from metaforge.operators import cards as C
+from metaforge.functions.text import non_empty
 from metaforge.operators import normalize as N
 from metaforge.sources.documents import current_documents, read_documents
 from metaforge.sources.tables import read_table, shared_dir
@@ -51,7 +52,9 @@ class Inputs:
 
     def documents_with_unkeyed(self) -> DataFrame:
         """Current documents plus rows with an empty or null id, each on its own."""
-        return self._get("docs_all", lambda: current_documents(self.raw_documents(), keep_unkeyed=True))
+        return self._get(
+            "docs_all", lambda: self.documents().unionByName(self.raw_documents().where(~non_empty("id")))
+        )
 
     def card_pages(self) -> DataFrame:
         return self.pages("card_pages")
