@@ -25,12 +25,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_on: str | N
     return spread(df, spread_on) if spread_on else df
 
 
+def under_split(df: DataFrame) -> bool:
+    """True when a scan yields fewer input splits than the cluster has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Hash-partition ``df`` on ``key`` when it has fewer partitions than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if not under_split(df):
         return df
-    return df.repartition(cores, key)
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
 
 
 def shared_dir(spark: SparkSession) -> str:
