@@ -380,6 +380,209 @@ WHERE d.deck_nom IS NOT NULL
 GROUP BY d.deck_nom
 """
 
+
+def _count_or_one(x: str) -> str:
+    t = f"trim({x}, {_WS})"
+    return (
+        f"(CASE WHEN {x} IS NULL OR {t} = '' THEN 1 "
+        f"WHEN regexp_matches({t}, '^[0-9]+$') THEN try_cast({t} AS INTEGER) END)"
+    )
+
+
+DECK_CARDS_SQL = f"""
+WITH {CURRENT_DOCS_CTE},
+entries AS (
+  SELECT coalesce({_scrub('p.id')}, '') AS player_id,
+         coalesce({_scrub('d.id')}, '') AS tournament_id,
+         d.landed_at, d.file_path, pos,
+         list_filter(
+           list_transform(p.decklist, lambda l, i: struct_pack(
+             card_id := {_clean_url('l.url')}, raw_name := l.name,
+             n := {_count_or_one('l.count')}, line_pos := i)),
+           lambda x: coalesce(x.card_id, '') <> '' AND x.n IS NOT NULL) AS lines
+  FROM current_docs d, unnest(d.players) WITH ORDINALITY AS t(p, pos)
+),
+latest AS (
+  SELECT player_id, tournament_id, lines FROM entries
+  WHERE player_id <> '' AND tournament_id <> '' AND len(lines) > 0
+  QUALIFY row_number() OVER (
+    PARTITION BY player_id, tournament_id ORDER BY landed_at DESC, file_path DESC, pos DESC) = 1
+),
+flat AS (SELECT player_id, tournament_id, unnest(lines) AS l FROM latest)
+SELECT player_id || '_' || tournament_id AS deck_id, player_id, tournament_id, l.card_id AS card_id,
+       {_scrub('arg_max(l.raw_name, l.line_pos)')} AS card_name, CAST(max(l.n) AS INTEGER) AS count
+FROM flat
+GROUP BY player_id, tournament_id, l.card_id
+"""
+
+_PARTICIPATIONS_CTE = f"""
+part_entries AS (
+  SELECT d.file_path, pos,
+         coalesce({_scrub('p.id')}, '') AS player_id, coalesce({_scrub('p.name')}, '') AS player_name,
+         coalesce({_scrub('d.id')}, '') AS tournament_id, coalesce({_scrub('d.name')}, '') AS tournament_name,
+         CASE WHEN regexp_matches(p.placing, '^[0-9]+$') THEN try_cast(p.placing AS INTEGER) END
+           AS participation_placing
+  FROM current_docs d, unnest(d.players) WITH ORDINALITY AS t(p, pos)
+),
+participations AS (
+  SELECT DISTINCT player_id, player_name, tournament_id, tournament_name, participation_placing
+  FROM part_entries
+  WHERE player_id <> '' AND tournament_id <> '' AND participation_placing > 0
+  QUALIFY row_number() OVER (PARTITION BY file_path, player_id ORDER BY pos) = 1
+)"""
+
+_SIDE_ROWS_CTE = """
+side_rows AS (
+  SELECT tournament_id, player1_id AS player_id,
+         CASE WHEN match_winner = player1_id THEN 1 ELSE 0 END AS wins,
+         CASE WHEN match_winner IS NULL THEN 1 ELSE 0 END AS draws,
+         CASE WHEN match_winner = player2_id THEN 1 ELSE 0 END AS losses
+  FROM match_rows
+  UNION ALL
+  SELECT tournament_id, player2_id,
+         CASE WHEN match_winner = player2_id THEN 1 ELSE 0 END,
+         CASE WHEN match_winner IS NULL THEN 1 ELSE 0 END,
+         CASE WHEN match_winner = player1_id THEN 1 ELSE 0 END
+  FROM match_rows
+)"""
+
+TOURNAMENT_WINNERS_SQL = f"""
+WITH {",".join([CURRENT_DOCS_CTE, CARDS_CTE, DECKS_CTE, EVOLVE_CTE, NAMED_DECKS_CTE, _PARTICIPATIONS_CTE])}
+SELECT p.tournament_id, p.player_id, n.deck_nom
+FROM participations p
+LEFT JOIN named_decks n ON n.player_id = p.player_id AND n.tournament_id = p.tournament_id
+WHERE p.participation_placing = 1
+"""
+
+PLAYER_RECORDS_SQL = f"""
+WITH {",".join([CURRENT_DOCS_CTE, MATCHES_CTE, _PARTICIPATIONS_CTE, _SIDE_ROWS_CTE])},
+record AS (
+  SELECT player_id, sum(wins) AS wins, sum(draws) AS draws, sum(losses) AS losses
+  FROM side_rows GROUP BY player_id
+),
+best AS (SELECT player_id, min(participation_placing) AS best_placing FROM participations GROUP BY player_id),
+entered AS (
+  SELECT player_id, count(DISTINCT tournament_id) AS tournaments
+  FROM (SELECT player_id, tournament_id FROM participations
+        UNION ALL SELECT player_id, tournament_id FROM side_rows)
+  GROUP BY player_id
+)
+SELECT e.player_id, e.tournaments,
+       CAST(coalesce(r.wins, 0) AS BIGINT) AS wins, CAST(coalesce(r.draws, 0) AS BIGINT) AS draws,
+       CAST(coalesce(r.losses, 0) AS BIGINT) AS losses, b.best_placing
+FROM entered e LEFT JOIN record r ON r.player_id = e.player_id LEFT JOIN best b ON b.player_id = e.player_id
+"""
+
+
+def _day_first_date(x: str) -> str:
+    t = f"trim({x}, {_WS})"
+    pat = "'^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$'"
+    ymd = (
+        f"printf('%04d-%02d-%02d', CAST(regexp_extract({t}, {pat}, 3) AS INTEGER), "
+        f"CAST(regexp_extract({t}, {pat}, 2) AS INTEGER), CAST(regexp_extract({t}, {pat}, 1) AS INTEGER))"
+    )
+    return f"(CASE WHEN regexp_matches({t}, {pat}) THEN try_cast({ymd} AS DATE) END)"
+
+
+RELEASES_CTE = f"""
+releases AS (
+  SELECT trim(Code_extension, {_WS}) AS extension_code, trim(Extension, {_WS}) AS extension_name,
+         {_digits_int('Nb_carte')} AS extension_nb_card, {_day_first_date('Date')} AS extension_date_sortie
+  FROM release_sheet
+  WHERE Code_extension IS NOT NULL AND {_digits_int('Nb_carte')} IS NOT NULL
+    AND {_day_first_date('Date')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY trim(Code_extension, {_WS}) ORDER BY row_no DESC) = 1
+),
+earliest AS (
+  SELECT extension_code, extension_date_sortie FROM releases
+  WHERE extension_code <> 'P-A'
+  ORDER BY extension_date_sortie, extension_code DESC
+  LIMIT 1
+)"""
+
+RELEASE_CALENDAR_LOAD_SQL = f"""
+WITH {RELEASES_CTE}
+SELECT extension_code, extension_name, extension_nb_card, extension_date_sortie FROM releases
+"""
+
+EARLIEST_RELEASE_SQL = f"""
+WITH {RELEASES_CTE}
+SELECT extension_code, extension_date_sortie FROM earliest
+"""
+
+_ASOF = """
+coalesce(
+  (SELECT r.extension_code FROM releases r
+   WHERE r.extension_code <> 'P-A' AND CAST(r.extension_date_sortie AS TIMESTAMP) <= t.tournament_date
+   ORDER BY r.extension_date_sortie DESC, r.extension_code DESC LIMIT 1),
+  (SELECT extension_code FROM earliest))"""
+
+RELEASE_ASOF_SQL = f"""
+WITH {",".join([CURRENT_DOCS_CTE, TOURNAMENTS_CTE, RELEASES_CTE])}
+SELECT t.tournament_id, t.tournament_date, {_ASOF} AS last_extension
+FROM tournaments t
+"""
+
+TOURNAMENT_RELEASE_TAGGING_SQL = f"""
+WITH {",".join([CURRENT_DOCS_CTE, TOURNAMENTS_CTE, RELEASES_CTE])}
+SELECT t.*, {_ASOF} AS last_extension
+FROM tournaments t
+"""
+
+CARD_USAGE_SQL = f"""
+WITH {",".join([CURRENT_DOCS_CTE, CARDS_CTE])},
+usage AS (
+  SELECT card_id, count(*) AS decks, CAST(sum(count) AS BIGINT) AS copies
+  FROM ({DECK_CARDS_SQL}) GROUP BY card_id
+)
+SELECT u.card_id, c.card_name, u.decks, u.copies, u.copies / u.decks AS avg_copies
+FROM usage u LEFT JOIN cards c ON c.card_id = u.card_id
+"""
+
+PLAYER_DECK_HISTORY_SQL = f"""
+WITH {",".join([CURRENT_DOCS_CTE, CARDS_CTE, DECKS_CTE, EVOLVE_CTE, NAMED_DECKS_CTE, TOURNAMENTS_CTE])}
+SELECT d.player_id, d.tournament_id, t.tournament_date, d.deck_nom,
+       CAST(row_number() OVER (
+         PARTITION BY d.player_id ORDER BY t.tournament_date ASC NULLS LAST, d.tournament_id) AS INTEGER) AS seq
+FROM named_decks d LEFT JOIN tournaments t ON t.tournament_id = d.tournament_id
+"""
+
+CARD_INCLUSION_BY_ARCHETYPE_SQL = f"""
+WITH {",".join([CURRENT_DOCS_CTE, CARDS_CTE, DECKS_CTE, EVOLVE_CTE, NAMED_DECKS_CTE])},
+named AS (SELECT player_id, tournament_id, deck_nom FROM named_decks WHERE deck_nom IS NOT NULL),
+per_deck_name AS (
+  SELECT dc.player_id, dc.tournament_id, c.card_name, sum(dc.count) AS copies
+  FROM ({DECK_CARDS_SQL}) dc JOIN cards c ON c.card_id = dc.card_id
+  GROUP BY dc.player_id, dc.tournament_id, c.card_name
+),
+per_name AS (
+  SELECT n.deck_nom, p.card_name, count(*) AS decks_with, sum(p.copies) AS copies
+  FROM per_deck_name p JOIN named n ON n.player_id = p.player_id AND n.tournament_id = p.tournament_id
+  GROUP BY n.deck_nom, p.card_name
+),
+totals AS (SELECT deck_nom, count(*) AS n_decks FROM named GROUP BY deck_nom)
+SELECT p.deck_nom, p.card_name, p.decks_with, p.decks_with / t.n_decks AS inclusion,
+       p.copies / p.decks_with AS avg_copies
+FROM per_name p JOIN totals t ON t.deck_nom = p.deck_nom
+"""
+
+ARCHETYPE_BY_RELEASE_SQL = f"""
+WITH {",".join([CURRENT_DOCS_CTE, CARDS_CTE, DECKS_CTE, EVOLVE_CTE, NAMED_DECKS_CTE, TOURNAMENTS_CTE,
+                RELEASES_CTE, MATCHES_CTE, _SIDE_ROWS_CTE])},
+tagged AS (SELECT t.tournament_id, {_ASOF} AS last_extension FROM tournaments t),
+per_deck AS (
+  SELECT player_id, tournament_id, sum(wins) AS wins, sum(losses) AS losses
+  FROM side_rows GROUP BY player_id, tournament_id
+)
+SELECT g.last_extension, d.deck_nom, count(*) AS decks,
+       CAST(coalesce(sum(p.wins), 0) AS BIGINT) AS wins, CAST(coalesce(sum(p.losses), 0) AS BIGINT) AS losses
+FROM named_decks d
+JOIN tagged g ON g.tournament_id = d.tournament_id
+LEFT JOIN per_deck p ON p.player_id = d.player_id AND p.tournament_id = d.tournament_id
+WHERE d.deck_nom IS NOT NULL
+GROUP BY g.last_extension, d.deck_nom
+"""
+
 #: Reference statement per job name.
 BY_QUERY = {
     "best_counters": BEST_COUNTERS_SQL,
@@ -400,4 +603,15 @@ BY_QUERY = {
     "deck_match_results": DECK_MATCH_RESULTS_SQL,
     "archetype_share_by_month": ARCHETYPE_SHARE_BY_MONTH_SQL,
     "archetype_records": ARCHETYPE_RECORDS_SQL,
+    "deck_cards": DECK_CARDS_SQL,
+    "tournament_winners": TOURNAMENT_WINNERS_SQL,
+    "player_records": PLAYER_RECORDS_SQL,
+    "release_calendar_load": RELEASE_CALENDAR_LOAD_SQL,
+    "earliest_release": EARLIEST_RELEASE_SQL,
+    "release_asof": RELEASE_ASOF_SQL,
+    "tournament_release_tagging": TOURNAMENT_RELEASE_TAGGING_SQL,
+    "card_usage": CARD_USAGE_SQL,
+    "player_deck_history": PLAYER_DECK_HISTORY_SQL,
+    "card_inclusion_by_archetype": CARD_INCLUSION_BY_ARCHETYPE_SQL,
+    "archetype_by_release": ARCHETYPE_BY_RELEASE_SQL,
 }
