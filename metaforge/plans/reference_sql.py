@@ -583,6 +583,91 @@ WHERE d.deck_nom IS NOT NULL
 GROUP BY g.last_extension, d.deck_nom
 """
 
+DECK_CARD_EXPORT_SQL = f"""
+SELECT deck_id, card_id, card_name, count FROM ({DECK_CARDS_SQL})
+"""
+
+SCRUB_TEXT_SQL = f"""
+SELECT d.file_path, CAST(pos AS INTEGER) AS player_pos,
+       {_scrub('p.name')} AS per_char, {_scrub_runs('p.name')} AS per_run,
+       trim(regexp_replace(p.name, '[^\\x00-\\x7F]', '', 'g'), {_WS}) AS deleted
+FROM tourney_docs d, unnest(d.players) WITH ORDINALITY AS t(p, pos)
+"""
+
+CLEAN_URLS_SQL = f"""
+SELECT url, {_clean_url('url')} AS card_id
+FROM (
+  SELECT DISTINCT l.url AS url
+  FROM tourney_docs d, unnest(d.players) AS t(p), unnest(p.decklist) AS u(l)
+  WHERE l.url IS NOT NULL
+)
+"""
+
+URL_PARTS_SQL = """
+WITH parts AS (
+  SELECT url,
+         list_filter(string_split(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]+([^?#]*)', 1), '/'),
+                     lambda x: x <> '') AS segs,
+         regexp_extract(regexp_extract(url, '[?]([^#]*)', 1), '(^|&)round=([0-9]+)(&|$)', 2) AS rnd
+  FROM tourney_pages
+)
+SELECT url,
+       CASE WHEN segs[1] = 'tournament' THEN segs[2] END AS tournament_id,
+       CASE WHEN segs[3] = 'player' THEN segs[4] END AS player_id,
+       CASE WHEN segs[-1] = 'completed' THEN 'list'
+            WHEN segs[-1] IN ('standings', 'decklist', 'pairings') THEN segs[-1]
+            ELSE 'other' END AS kind,
+       CASE WHEN rnd <> '' THEN try_cast(rnd AS INTEGER) END AS round
+FROM parts
+"""
+
+ENTITY_KEYS_SQL = f"""
+WITH {CURRENT_DOCS_CTE},
+raw_keys AS (
+  SELECT 'standings' AS source, d.id AS tournament_id, p.id AS raw
+  FROM current_docs d, unnest(d.players) AS t(p)
+  UNION ALL
+  SELECT 'match', d.id, r.player_id
+  FROM current_docs d, unnest(d.matches) AS t(m), unnest(m.match_results) AS u(r)
+)
+SELECT DISTINCT source, tournament_id, player_id, player_id || '_' || tournament_id AS deck_id
+FROM (SELECT source, tournament_id, CASE WHEN raw = 'nul' THEN 'joueur_nul' ELSE raw END AS player_id
+      FROM raw_keys WHERE coalesce(raw, '') <> '')
+"""
+
+LENIENT_CASTS_SQL = f"""
+SELECT file_path, {_digits_int('nb_players')} AS nb_players_int, {_iso_timestamp('date')} AS date_ts,
+       {_iso_timestamp('date')} IS NOT NULL AS date_valid
+FROM tourney_docs
+"""
+
+LOAD_SUMMARY_SQL = """
+SELECT file_path, id, CAST(coalesce(len(players), 0) AS INTEGER) AS players,
+       CAST(coalesce(len(list_filter(players, lambda p: coalesce(len(p.decklist), 0) > 0)), 0) AS INTEGER)
+         AS decklists,
+       CAST(coalesce(len(matches), 0) AS INTEGER) AS matches, nb_players AS declared
+FROM tourney_docs
+"""
+
+SPLIT_CARD_NAMES_SQL = f"""
+WITH {",".join([CURRENT_DOCS_CTE, DECKS_CTE])}
+SELECT deck_id,
+       list_filter(
+         list_transform(string_split(deck_comp, ','),
+                        lambda x: regexp_replace(trim(x, {_WS}), '\\s+x[0-9]+$', '')),
+         lambda x: trim(x, {_WS}) <> '') AS names
+FROM decks
+"""
+
+PLAYER_UPSERT_SQL = f"""
+WITH fresh AS ({PLAYERS_SQL})
+SELECT player_id, player_name, player_country FROM fresh
+UNION ALL
+SELECT r.player_id, r.player_name, r.player_country
+FROM player_roster r
+WHERE r.player_id NOT IN (SELECT player_id FROM fresh WHERE player_id IS NOT NULL)
+"""
+
 #: Reference statement per job name.
 BY_QUERY = {
     "best_counters": BEST_COUNTERS_SQL,
@@ -614,4 +699,14 @@ BY_QUERY = {
     "player_deck_history": PLAYER_DECK_HISTORY_SQL,
     "card_inclusion_by_archetype": CARD_INCLUSION_BY_ARCHETYPE_SQL,
     "archetype_by_release": ARCHETYPE_BY_RELEASE_SQL,
+    "warehouse_build": BEST_COUNTERS_SQL,
+    "deck_card_export": DECK_CARD_EXPORT_SQL,
+    "scrub_text": SCRUB_TEXT_SQL,
+    "clean_urls": CLEAN_URLS_SQL,
+    "url_parts": URL_PARTS_SQL,
+    "entity_keys": ENTITY_KEYS_SQL,
+    "lenient_casts": LENIENT_CASTS_SQL,
+    "load_summary": LOAD_SUMMARY_SQL,
+    "split_card_names": SPLIT_CARD_NAMES_SQL,
+    "player_upsert": PLAYER_UPSERT_SQL,
 }
