@@ -51,6 +51,13 @@ def node_text(fragment: Column | str) -> Column:
     return decode_entities(F.array_join(kept, " "))
 
 
+def inner_text(element: Column | str) -> Column:
+    """Text inside one element's markup (``<a ...>text</a>``) exactly as written: inner
+    tags removed and entities decoded, white space kept."""
+    inner = F.regexp_extract(_col(element), r"(?s)^<[A-Za-z][^>]*>(.*)</[A-Za-z]+>$", 1)
+    return decode_entities(F.regexp_replace(inner, "<[^>]*>", ""))
+
+
 def decode_entities(c: Column | str) -> Column:
     """Decode HTML entities (named and numeric) with the JVM's HTML 4 unescaper."""
     c = _col(c)

@@ -668,6 +668,38 @@ FROM player_roster r
 WHERE r.player_id NOT IN (SELECT player_id FROM fresh WHERE player_id IS NOT NULL)
 """
 
+CLASSIFY_PAIRING_PAGES_SQL = """
+SELECT url,
+       CASE WHEN regexp_matches(html, '<div\\b[^>]*class="([^"]*\\s)?live-bracket(\\s[^"]*)?"') THEN 'bracket'
+            WHEN regexp_matches(html, '(?s)<div\\b[^>]*class="([^"]*\\s)?pairings(\\s[^"]*)?"[^>]*>.*?<table\\b[^>]*data-tournament') THEN 'table'
+            ELSE 'unknown' END AS kind
+FROM tourney_pages
+WHERE regexp_matches(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]+([^?#]*)', 1), '/pairings$')
+"""
+
+EXTRACT_DECKLISTS_SQL = """
+WITH pages AS (
+  SELECT url, html FROM tourney_pages
+  WHERE regexp_matches(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]+([^?#]*)', 1), '/decklist$')
+),
+secs AS (
+  SELECT url, spos, sec FROM pages, unnest(string_split(html, '<div class="heading">')) WITH ORDINALITY AS t(sec, spos)
+),
+links AS (
+  SELECT url, spos, lpos, split_part(trim(regexp_extract(sec, '^([^<]*)</div>', 1)), ' ', 1) AS type, lk
+  FROM secs, unnest(regexp_extract_all(sec, '<a href="[^"]*/cards/[^"]*">[^<]*</a>')) WITH ORDINALITY AS u(lk, lpos)
+  WHERE spos > 1
+)
+SELECT regexp_extract(url, '/tournament/([^/]+)/', 1) AS tournament_id,
+       regexp_extract(url, '/player/([^/]+)/', 1) AS player_id,
+       CAST(row_number() OVER (PARTITION BY url ORDER BY spos, lpos) AS INTEGER) AS pos,
+       type,
+       regexp_extract(lk, 'href="([^"]*)"', 1) AS url,
+       regexp_extract(lk, '>[0-9]+ ([^<]*)</a>', 1) AS name,
+       CAST(regexp_extract(lk, '>([0-9]+)', 1) AS INTEGER) AS count
+FROM links
+"""
+
 #: Reference statement per job name.
 BY_QUERY = {
     "best_counters": BEST_COUNTERS_SQL,
@@ -709,4 +741,6 @@ BY_QUERY = {
     "load_summary": LOAD_SUMMARY_SQL,
     "split_card_names": SPLIT_CARD_NAMES_SQL,
     "player_upsert": PLAYER_UPSERT_SQL,
+    "classify_pairing_pages": CLASSIFY_PAIRING_PAGES_SQL,
+    "extract_decklists": EXTRACT_DECKLISTS_SQL,
 }
