@@ -700,6 +700,27 @@ SELECT regexp_extract(url, '/tournament/([^/]+)/', 1) AS tournament_id,
 FROM links
 """
 
+EXTRACT_TABLE_MATCHES_SQL = """
+WITH pages AS (
+  SELECT url, html FROM tourney_pages
+  WHERE regexp_matches(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]+([^?#]*)', 1), '/pairings$')
+    AND NOT regexp_matches(html, '<div\\b[^>]*class="([^"]*\\s)?live-bracket(\\s[^"]*)?"')
+    AND regexp_matches(html, '(?s)<div\\b[^>]*class="([^"]*\\s)?pairings(\\s[^"]*)?"[^>]*>.*?<table\\b[^>]*data-tournament')
+),
+rows AS (
+  SELECT url, rpos, tr
+  FROM pages, unnest(regexp_extract_all(html, '(?s)<tr\\b[^>]*data-completed="1"[^>]*>.*?</tr>')) WITH ORDINALITY AS t(tr, rpos)
+  WHERE regexp_matches(tr, '<td\\b[^>]*class="p1"') AND regexp_matches(tr, '<td\\b[^>]*class="p2"')
+)
+SELECT url, regexp_extract(url, '/tournament/([^/?#]+)', 1) AS tournament_id,
+       CAST(row_number() OVER (PARTITION BY url ORDER BY rpos) AS INTEGER) AS match_pos,
+       regexp_extract(tr, '<td\\b[^>]*class="p1"[^>]*data-id="([^"]*)"', 1) AS player1_id,
+       regexp_extract(tr, '<td\\b[^>]*class="p1"[^>]*data-count="([^"]*)"', 1) AS player1_score,
+       regexp_extract(tr, '<td\\b[^>]*class="p2"[^>]*data-id="([^"]*)"', 1) AS player2_id,
+       regexp_extract(tr, '<td\\b[^>]*class="p2"[^>]*data-count="([^"]*)"', 1) AS player2_score
+FROM rows
+"""
+
 #: Reference statement per job name.
 BY_QUERY = {
     "best_counters": BEST_COUNTERS_SQL,
@@ -743,4 +764,5 @@ BY_QUERY = {
     "player_upsert": PLAYER_UPSERT_SQL,
     "classify_pairing_pages": CLASSIFY_PAIRING_PAGES_SQL,
     "extract_decklists": EXTRACT_DECKLISTS_SQL,
+    "extract_table_matches": EXTRACT_TABLE_MATCHES_SQL,
 }
