@@ -16,6 +16,7 @@ from metaforge.llm.mixing import mix_sources
 from metaforge.llm.near_duplicates import near_duplicate_classes
 from metaforge.llm.packing import pack
 from metaforge.llm.quality import fit_ratios, quality_measures
+from metaforge.llm.secrets import find_secrets
 from metaforge.llm.token_counts import count_tokens
 from metaforge.llm.token_files import read_token_files, write_token_files
 from metaforge.llm.warc import read_archives, write_archives
@@ -95,3 +96,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates of every document."""
     docs = read_table(spark, data_dir, "documents")
     return near_duplicate_classes(docs, run_dir(spark, "near_duplicates"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts by pattern, and where they are."""
+    found = find_secrets(read_table(spark, data_dir, "documents"), run_dir(spark, "secrets"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("found", lambda s: s["kind"] != "format")
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
+    )
