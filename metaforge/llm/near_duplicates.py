@@ -26,10 +26,10 @@ SHINGLE_WORDS = 5
 
 COMPONENTS = 128
 
-#: Components in a band: the signature is banded three times over. A pair of similarity
-#: 0.8 shares no band of the first kind once in twenty million times. The longer bands
-#: part large groups of half-similar texts, so that the closest texts meet in small ones.
-BAND_ROWS = (4, 6, 8)
+#: Components in a band: the signature is banded twice. A pair of similarity 0.8 shares no
+#: band of either kind about once in a hundred thousand times. The longer bands part large
+#: groups of half-similar texts, so that the closest texts meet in small buckets.
+BAND_ROWS = (5, 8)
 
 BANDS = sum(COMPONENTS // rows for rows in BAND_ROWS)
 
@@ -142,32 +142,40 @@ def near_duplicate_classes(docs: DataFrame, folder: str, least: float = 0.8) ->
     Rows that repeat a doc_id are one document. ``folder`` takes intermediate tables.
 
     Texts that meet in a band are not compared in pairs. Each band's bucket has a random
-    leader, whom all members of other classes are compared with; rounds with new leaders
-    follow as long as they find links.
+    leader, whom all members of other classes are compared with. The first leaders are the
+    same for many buckets; rounds with new ones follow as long as they find links.
     """
     sketched = stored(sketches(docs.where("doc_id is not null")), f"{folder}/sketches")
-    texts = sketched.groupBy("text_key").agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
-    rows = texts.select("node", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    texts = sketched.groupBy("text_key").agg(F.min("doc_id").alias("node"), F.min_by(F.struct("bands", F.size("shingles").alias("n")), "doc_id").alias("text"))
+    rows = texts.select("node", "text.n", F.explode("text.bands").alias("bucket"))
+    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("bucket")
     members = stored(rows.join(shared, "bucket"), f"{folder}/members")
     sets = sketched.select(F.col("doc_id").alias("node"), "shingles")
     sets = stored(sets.join(members.select("node").distinct(), "node", "left_semi"), f"{folder}/sets")
 
     classes = members.select("node", F.col("node").alias("class")).distinct()
+    placed = members.withColumn("class", F.col("node"))
     for turn in count():
-        placed = stored(members.join(classes, "node"), f"{folder}/placed-{turn}")
-        leader = F.min_by(F.struct("node", "class"), F.xxhash64("node", "bucket", F.lit(turn))).alias("leader")
+        order = F.xxhash64("node", "bucket", F.lit(turn)) if turn else F.xxhash64("node")
+        leader = F.min_by(F.struct("node", "class", "n"), order).alias("leader")
         leaders = placed.groupBy("bucket").agg(leader, F.min("class").alias("low"), F.max("class").alias("high"))
         led = placed.join(leaders.where("low <> high").select("bucket", "leader"), "bucket")
-        pairs = led.where("class <> leader.class").select(
+        led = stored(led, f"{folder}/led-{turn}")
+        sized = F.least("n", "leader.n") >= least * F.greatest("n", "leader.n")  # else they can't be similar enough
+        pairs = led.where(sized & (F.col("class") != F.col("leader.class"))).select(
             F.col("node").alias("a"), F.col("leader.node").alias("b"), "class", F.col("leader.class").alias("other")
         )
         links = similar(pairs.distinct(), sets, least).select(F.col("class").alias("a"), F.col("other").alias("b"))
         joined = connected_components(links, f"{folder}/links-{turn}").toDF("class", "to")
-        if joined.isEmpty():
+        if turn and joined.isEmpty():
             break
-        moved = classes.join(joined, "class", "left").select("node", F.coalesce("to", "class").alias("class"))
-        classes = stored(moved, f"{folder}/classes-{turn}")
+
+        def moved(df: DataFrame) -> DataFrame:
+            there = df.join(joined, "class", "left")
+            return there.withColumn("class", F.coalesce("to", "class")).select(*df.columns)
+
+        classes = stored(moved(classes), f"{folder}/classes-{turn}")
+        placed = moved(led.drop("leader"))  # buckets of one class have nothing left to compare
 
     of_text = texts.select("text_key", "node").join(classes, "node", "left")
     of_text = of_text.select("text_key", F.coalesce("class", "node").alias("class_id"))
