@@ -66,7 +66,7 @@ def signature(elements: np.ndarray, weights: np.ndarray, components: int = COMPO
     while len(elements):
         ahead = -(-2 * components // len(elements))  # arrivals looked at together
         steps = np.arange(done + 1, done + ahead + 1, dtype=np.uint64)
-        random = mixed(elements[:, None] + steps * MIX)
+        random = mixed(elements[:, None] ^ mixed(steps * MIX))
         uniform = (random >> np.uint64(11)) * 2.0**-53
         gaps = -np.log1p(-uniform) / weights[:, None]
         times = now[:, None] + np.cumsum(gaps, axis=1)

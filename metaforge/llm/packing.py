@@ -72,7 +72,7 @@ def pack(
     end_id: int = 0,
     capacity: int = 1024,
     piece: int = 256,
-    stretch: int = 256,
+    stretch: int = 64,
 ) -> DataFrame:
     """Cut ``docs`` (doc_id, text) into pieces and place each in a window.
 

@@ -15,8 +15,8 @@ import os
 import re
 from array import array
 
-#: Words whose ids a worker keeps at most (about 160 MB). Half of them are those met last.
-MEMO_WORDS = 800_000
+#: Words whose ids a worker keeps at most (about 320 MB). Half of them are those met last.
+MEMO_WORDS = 1_600_000
 
 #: White space beyond ASCII, and characters that only some libraries take for white space.
 ODD_SPACE = re.compile("[\x1c-\x1f\x85\xa0 ᠎ -​ -  ⁠　﻿]")
@@ -87,21 +87,23 @@ class Encoder:
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", ids).tobytes() for ids in self._encode(texts)]
 
-    def _unit(self, word: str) -> bytes:
-        """The ids of a plain word or mark, straight from the tokenizer's merge model."""
-        return array("I", [token.id for token in self.model.tokenize(word.translate(self.byte_letters))]).tobytes()
-
     def _words(self, words: list[str]) -> list[tuple[str, bytes]]:
-        """Words with their ids."""
+        """Words with their ids; plain ones get them straight from the tokenizer's merge model."""
         if not self.plain:
             return list(zip(words, self._whole(words)))
         found, rest = [], []
+        tokenize, marks, space = self.model.tokenize, self.marks, self.byte_letters[ord(" ")]
         for word in words:
-            if match := PLAIN_WORD.fullmatch(word):
-                letters, mark = match.groups()
-                found.append((word, self._unit(letters) + self.marks[mark]))
+            mark = word[-1] if word[-1] in ".," else ""
+            letters = word[word[0] == " " : len(word) - len(mark)]
+            if letters.isascii() and letters.isalpha() and (not self.caseless or letters.islower()):
+                unit = space + letters if word[0] == " " else letters
+            elif PLAIN_WORD.fullmatch(word):
+                unit = word[: len(word) - len(mark)].translate(self.byte_letters)
             else:
                 rest.append(word)
+                continue
+            found.append((word, array("I", [token.id for token in tokenize(unit)]).tobytes() + marks[mark]))
         return found + list(zip(rest, self._whole(rest)))
 
     def encode(self, text: str | None) -> bytes:
