@@ -31,14 +31,37 @@ def detect_encoding(content: Column) -> Column:
     )
 
 
+def whole_characters(content: Column, encoding: Column) -> Column:
+    """Whether the bytes after a byte-order mark are whole characters of its encoding.
+
+    UTF-16 needs whole two-byte units, with every high surrogate before a low one."""
+
+    def surrogates(high_byte: int) -> Column:
+        units = F.sequence(F.lit(2), F.length(content) - 1, F.lit(2))
+        kinds = F.transform(units, lambda at: F.hex(F.substring(content, at + 1 + high_byte, 1)))
+        marks = F.transform(kinds, lambda k: F.when(k.between("D8", "DB"), "h").when(k.between("DC", "DF"), "l").otherwise("."))
+        return F.regexp_replace(F.array_join(marks, ""), "hl", "").rlike("[hl]")
+
+    units = (F.length(content) % 2 == 0) & (F.length(content) > 2)
+    utf16 = lambda high: (F.length(content) == 2) | F.when(units, ~surrogates(high)).otherwise(F.lit(False))
+    return (
+        F.when(encoding == "utf-8-bom", F.is_valid_utf8(F.substring(content, 4, F.length(content)).cast("string")))
+        .when(encoding == "utf-16le", utf16(1))
+        .when(encoding == "utf-16be", utf16(0))
+        .otherwise(F.lit(True))
+    )
+
+
 def decode_text(content: Column, encoding: Column) -> Column:
-    """The file's text under its detected encoding, byte-order mark removed."""
+    """The file's text under its detected encoding, byte-order mark removed; null if the
+    bytes don't fit the mark."""
 
     def rest(n: int) -> Column:
         return F.substring(content, n + 1, F.length(content))
 
     return (
-        F.when(encoding == "utf-8-bom", F.decode(rest(3), "UTF-8"))
+        F.when(~whole_characters(content, encoding), F.lit(None))
+        .when(encoding == "utf-8-bom", F.decode(rest(3), "UTF-8"))
         .when(encoding == "utf-16le", F.decode(rest(2), "UTF-16LE"))
         .when(encoding == "utf-16be", F.decode(rest(2), "UTF-16BE"))
         .when(encoding == "utf-8", F.decode(content, "UTF-8"))
@@ -66,6 +89,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
         (F.coalesce(F.col("kind"), F.lit("")) == "OBJECT").alias("readable"),
         F.col("path").endswith(".json").alias("is_json_name"),
         F.when(F.length("content") == 0, F.lit("empty"))
+        .when(F.col("text").isNull(), F.lit("broken_encoding"))
         .when(F.col("kind").isNull(), F.lit("not_json"))
         .when(F.col("kind") != "OBJECT", F.concat(F.lit("not_object:"), F.lower("kind")))
         .alias("reason"),

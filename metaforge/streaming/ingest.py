@@ -31,6 +31,11 @@ def _draw(m) -> F.Column:
     return _two_sided(m) & F.coalesce(a == b, F.lit(False))
 
 
+def _count(kind) -> F.Column:
+    """Matches of a kind in a document; a null list has none."""
+    return F.coalesce(F.size(F.filter("matches", kind)), F.lit(0)).cast("long")
+
+
 def first_versions_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Keep, per id new to ``out_dir``, the batch's earliest landed row; write the kept
     documents and their per-day match counts as batch ``batch_id``."""
@@ -50,8 +55,8 @@ def first_versions_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     day = iso_timestamp("date").cast("date")
     counts = written.where(day.isNotNull()).groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("tournaments"),
-        F.sum(F.size(F.filter("matches", _two_sided))).cast("long").alias("matches"),
-        F.sum(F.size(F.filter("matches", _draw))).cast("long").alias("draws"),
+        F.sum(_count(_two_sided)).alias("matches"),
+        F.sum(_count(_draw)).alias("draws"),
     )
     counts.write.mode("overwrite").parquet(f"{out_dir}/day_counts/batch={batch_id}")
 

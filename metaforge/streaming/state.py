@@ -22,7 +22,7 @@ from metaforge.operators import matchups as M
 from metaforge.operators import normalize as N
 from metaforge.sources.documents import fits
 
-FACTS = ["keys", "entries", "matches", "card_lines"]
+FACTS = ["entries", "matches", "card_lines", "keys"]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -52,13 +52,16 @@ def document_facts(docs: DataFrame) -> dict[str, DataFrame]:
         .groupBy("file_path", "card_id")
         .agg(F.max_by("v", "o").alias("v"), F.max("o").alias("o"))
     )
-    return {"keys": keys, "entries": entries, "matches": matches, "card_lines": card_lines}
+    return {"entries": entries, "matches": matches, "card_lines": card_lines, "keys": keys}
 
 
 def append_documents(docs: DataFrame, state_dir: str, batch_id: int) -> None:
-    """Write the facts of ``docs`` as batch ``batch_id`` (replacing a failed attempt)."""
-    for name, df in document_facts(docs).items():
-        df.write.mode("overwrite").parquet(f"{state_dir}/{name}/batch={batch_id}")
+    """Write the facts of ``docs`` as batch ``batch_id`` (replacing a failed attempt).
+
+    The ``keys`` log comes last: documents count as processed once all their facts are there."""
+    facts = document_facts(docs)
+    for name in FACTS:
+        facts[name].write.mode("overwrite").parquet(f"{state_dir}/{name}/batch={batch_id}")
 
 
 def processed_documents(spark: SparkSession, state_dir: str) -> DataFrame | None:
