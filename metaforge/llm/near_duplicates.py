@@ -124,7 +124,12 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """The ``pairs`` (a, b, ...) whose shingle sets have at least the ``least`` Jaccard similarity."""
+    """The ``pairs`` (a, b, ...) whose shingle sets have at least the ``least`` Jaccard similarity.
+
+    ``pairs`` is a stored table. Only the sets that it names are moved, and none where it is small.
+    """
+    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = sets.join(named, "node", "left_semi")
     one, other = sets.toDF("a", "_a"), sets.toDF("b", "_b")
     sized = pairs.join(one, "a").join(other, "b").withColumn("_both", F.size(F.array_intersect("_a", "_b")))
     alike = F.col("_both") / (F.size("_a") + F.size("_b") - F.col("_both")) >= least
@@ -142,8 +147,9 @@ def near_duplicate_classes(docs: DataFrame, folder: str, least: float = 0.8) ->
     Rows that repeat a doc_id are one document. ``folder`` takes intermediate tables.
 
     Texts that meet in a band are not compared in pairs. Each band's bucket has a random
-    leader, whom all members of other classes are compared with. The first leaders are the
-    same for many buckets; rounds with new ones follow as long as they find links.
+    leader, whom all members of other classes are compared with and who then leaves the
+    bucket. The first leaders are the same for many buckets; rounds with new ones follow
+    as long as they find links.
     """
     sketched = stored(sketches(docs.where("doc_id is not null")), f"{folder}/sketches")
     texts = sketched.groupBy("text_key").agg(F.min("doc_id").alias("node"), F.min_by(F.struct("bands", F.size("shingles").alias("n")), "doc_id").alias("text"))
@@ -159,13 +165,15 @@ def near_duplicate_classes(docs: DataFrame, folder: str, least: float = 0.8) ->
         order = F.xxhash64("node", "bucket", F.lit(turn)) if turn else F.xxhash64("node")
         leader = F.min_by(F.struct("node", "class", "n"), order).alias("leader")
         leaders = placed.groupBy("bucket").agg(leader, F.min("class").alias("low"), F.max("class").alias("high"))
-        led = placed.join(leaders.where("low <> high").select("bucket", "leader"), "bucket")
+        open_buckets = leaders.where("low <> high")  # those of one class have nothing left to compare
+        led = placed.join(open_buckets.select("bucket", "leader"), "bucket")
         led = stored(led, f"{folder}/led-{turn}")
         sized = F.least("n", "leader.n") >= least * F.greatest("n", "leader.n")  # else they can't be similar enough
         pairs = led.where(sized & (F.col("class") != F.col("leader.class"))).select(
             F.col("node").alias("a"), F.col("leader.node").alias("b"), "class", F.col("leader.class").alias("other")
         )
-        links = similar(pairs.distinct(), sets, least).select(F.col("class").alias("a"), F.col("other").alias("b"))
+        pairs = stored(pairs.distinct(), f"{folder}/pairs-{turn}")
+        links = similar(pairs, sets, least).select(F.col("class").alias("a"), F.col("other").alias("b"))
         joined = connected_components(links, f"{folder}/links-{turn}").toDF("class", "to")
         if turn and joined.isEmpty():
             break
@@ -175,7 +183,7 @@ def near_duplicate_classes(docs: DataFrame, folder: str, least: float = 0.8) ->
             return there.withColumn("class", F.coalesce("to", "class")).select(*df.columns)
 
         classes = stored(moved(classes), f"{folder}/classes-{turn}")
-        placed = moved(led.drop("leader"))  # buckets of one class have nothing left to compare
+        placed = moved(led.where("node <> leader.node").drop("leader"))
 
     of_text = texts.select("text_key", "node").join(classes, "node", "left")
     of_text = of_text.select("text_key", F.coalesce("class", "node").alias("class_id"))
