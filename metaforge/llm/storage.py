@@ -15,8 +15,8 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 
 def stored(df: DataFrame, path: str) -> DataFrame:
     """``df`` written as a Parquet table to a new folder and read back: computed once,
-    and safe against lost executors."""
-    df.write.option("compression", "zstd").parquet(path)
+    and safe against lost executors. Format version 2 stores sorted numbers as differences."""
+    df.write.options(**{"compression": "zstd", "parquet.writer.version": "v2"}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
