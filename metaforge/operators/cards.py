@@ -6,8 +6,8 @@ expressions over that table plus joins to the card table, so the page table is
 scanned once per query and each field is a ``regexp_extract``.
 
 The card catalogue (prints and names) is bounded by the game, not by the number of
-tournaments, so the sets joined to deck tables here stay small; where one is
-broadcast or inlined, its size is checked first and a shuffle join is the fallback.
+tournaments, so the sets joined to deck tables here stay small. They are written before
+such a join, so that Spark knows their size and broadcasts them only where they are small.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from metaforge.functions.html import absolute, attr, element_inner, has_element, node_text, open_tag, site_root
 from metaforge.functions.text import scrub_deleted, scrub_runs, strip_space
 from metaforge.operators.normalize import CREATURE_TYPE
-from metaforge.sources.documents import fits
 from metaforge.sources.tables import shared_dir
 
 PRINT_PATH = r"/cards/[^/?#]+/[0-9]+"
@@ -26,8 +25,6 @@ PRINT_PATH = r"/cards/[^/?#]+/[0-9]+"
 # promo prints such as P-A/1 never match.
 PRINT_LINK = r"^/cards/[A-Za-z0-9]+/[0-9]+"
 SEARCH_LINK = r"^/cards\?q=name:"
-# Largest set of final names inlined into the deck query as one array value.
-MAX_INLINE_NAMES = 100_000
 
 
 def _is_print_page(url: Column) -> Column:
@@ -192,25 +189,16 @@ def final_names(card_df: DataFrame, flags: DataFrame) -> DataFrame:
     )
 
 
-def deck_archetypes(decks: DataFrame, finals: DataFrame, max_inline: int = MAX_INLINE_NAMES) -> DataFrame:
+def deck_archetypes(decks: DataFrame, finals: DataFrame) -> DataFrame:
     """``deck_nom``: the distinct names of the deck composition (split on ', ') that are
     final, sorted in binary order and joined with ', '; null when none is final.
 
-    The final names are bounded by the card catalogue; when their number fits
-    ``max_inline`` they enter the deck scan as one scalar array, so no join or
-    shuffle touches the decks. Beyond it, names are exploded and semi-joined."""
-    names = F.array_distinct(F.split(F.col("deck_comp"), ", "))
-    if fits(finals, max_inline):
-        final_array = finals.select(F.coalesce(F.collect_set("name"), F.array().cast("array<string>"))).scalar()
-        nom = F.array_join(F.sort_array(F.array_intersect(names, final_array)), ", ")
-        return decks.withColumn("deck_nom", F.nullif(nom, F.lit("")))
-    keyed = decks.select("player_id", "tournament_id", F.explode(names).alias("name"))
-    named = (
-        keyed.join(finals, "name", "left_semi")
-        .groupBy("player_id", "tournament_id")
-        .agg(F.array_join(F.array_sort(F.collect_set("name")), ", ").alias("deck_nom"))
-    )
-    return decks.join(named, ["player_id", "tournament_id"], "left")
+    Names are looked up one by one and gathered again by deck, which is how the decks are
+    already partitioned."""
+    names = decks.withColumn("name", F.explode_outer(F.array_distinct(F.split("deck_comp", ", "))))
+    found = names.join(finals.select("name", F.col("name").alias("_final")), "name", "left")
+    nom = F.array_join(F.array_sort(F.collect_set("_final")), ", ")
+    return found.groupBy(*decks.columns).agg(F.nullif(nom, F.lit("")).alias("deck_nom"))
 
 
 def element_icons(details: DataFrame, icons: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -219,8 +207,6 @@ def element_icons(details: DataFrame, icons: DataFrame, aliases: DataFrame) -> D
     key = F.lower(strip_space(F.col("element")))
     alias = aliases.select(F.col("alias").alias("_key"), F.col("element").alias("_mapped"))
     icon = icons.select(F.col("element").alias("_final"), "icon_url")
-    alias = F.broadcast(alias) if fits(alias, 10_000) else alias
-    icon = F.broadcast(icon) if fits(icon, 10_000) else icon
     return (
         details.where(F.col("element").isNotNull())
         .withColumn("_key", key)

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metaforge.sources.documents import fits
+from metaforge.sources.tables import written
 
 EXACT_BELOW = 1_000
-RELATIVE_ERROR = 0.01
+RELATIVE_ERROR = 0.004
 
 
 def distinct_per_group(
@@ -25,8 +25,7 @@ def distinct_per_group(
     wherever the estimate falls below ``exact_below`` plus a safety margin."""
     approx = rows.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("est"))
     margin = int(exact_below * (1 + 6 * rsd)) + 1
-    small = approx.where(F.col("est") < margin).select(group)
-    small = F.broadcast(small) if fits(small, 100_000) else small
+    small = written(approx.where(F.col("est") < margin).select(group), "small_groups")
     exact = (
         rows.join(small, group, "left_semi")
         .select(group, value)

@@ -13,14 +13,7 @@ from metaforge.operators import cards as C
 from metaforge.functions.text import non_empty
 from metaforge.operators import normalize as N
 from metaforge.sources.documents import current_documents, read_documents
-from metaforge.sources.tables import read_table, shared_dir
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint of a small derived table in the shared checkpoint folder:
-    computed once, lineage cut, and safe against the loss of any executor."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from metaforge.sources.tables import read_table, written
 
 
 class Inputs:
@@ -40,7 +33,7 @@ class Inputs:
         return self._get(f"table:{name}", lambda: read_table(self.spark, self.data_dir, name))
 
     def pages(self, name: str) -> DataFrame:
-        """A stored page table, spread over the cores for the markup extraction."""
+        """A stored page table."""
         return self._get(f"pages:{name}", lambda: read_table(self.spark, self.data_dir, name, spread_on="url"))
 
     def raw_documents(self) -> DataFrame:
@@ -61,10 +54,10 @@ class Inputs:
 
     def cards(self) -> DataFrame:
         """The card table. It is bounded by the card catalogue, not by the number of
-        tournaments, so it is checkpointed once (to the shared checkpoint folder) and
+        tournaments, so it is written once (to the shared checkpoint folder) and
         every later step of the job reads that small copy instead of re-deriving it
         from the documents."""
-        return self._get("cards", lambda: checkpointed(N.cards(self.documents_with_unkeyed())))
+        return self._get("cards", lambda: written(N.cards(self.documents_with_unkeyed()), "cards"))
 
     def tournaments(self) -> DataFrame:
         return self._get("tournaments", lambda: N.tournaments(self.documents()))
@@ -76,8 +69,8 @@ class Inputs:
         return self._get("decks", lambda: N.deck_compositions(self.documents()))
 
     def card_evolve(self) -> DataFrame:
-        """Evolution edges and final flags, checkpointed like the card table."""
-        return self._get("card_evolve", lambda: checkpointed(C.card_evolve(self.cards(), self.card_pages())))
+        """Evolution edges and final flags, written like the card table."""
+        return self._get("card_evolve", lambda: written(C.card_evolve(self.cards(), self.card_pages()), "card_evolve"))
 
     def final_flags(self) -> DataFrame:
         return self._get(
@@ -88,7 +81,9 @@ class Inputs:
         """Decks with ``deck_nom``."""
         return self._get(
             "named_decks",
-            lambda: C.deck_archetypes(self.decks(), C.final_names(self.cards(), self.final_flags())),
+            lambda: C.deck_archetypes(
+                self.decks(), written(C.final_names(self.cards(), self.final_flags()), "final_names")
+            ),
         )
 
     def deck_cards(self) -> DataFrame:

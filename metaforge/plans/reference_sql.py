@@ -722,7 +722,44 @@ FROM rows
 """
 
 #: Reference statement per job name.
+_FIRST_VERSIONS = """
+firsts AS (
+  SELECT * FROM tourney_docs
+  WHERE coalesce(id, '') <> ''
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at, file_path) = 1
+)"""
+
+INCREMENTAL_DOCUMENT_INGEST_SQL = f"""
+WITH {_FIRST_VERSIONS}
+SELECT id, file_path, landed_at AT TIME ZONE 'UTC' AS landed_at, CAST(coalesce(len(players), 0) AS INTEGER) AS n_players,
+       CAST(coalesce(len(matches), 0) AS INTEGER) AS n_matches
+FROM firsts
+"""
+
+_DIGITS_SCORE = "(CASE WHEN regexp_matches(trim({x}), '^[0-9]+$') THEN try_cast(trim({x}) AS INTEGER) END)"
+
+STREAMING_MATCH_COUNTS_SQL = f"""
+WITH {_FIRST_VERSIONS},
+dated AS (
+  SELECT CAST(substr(date, 1, 10) AS DATE) AS day, matches
+  FROM firsts
+  WHERE regexp_matches(date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})?$')
+    AND try_cast(substr(date, 1, 10) || ' ' || substr(date, 12, 8) AS TIMESTAMP) IS NOT NULL
+)
+SELECT day, count(*) AS tournaments,
+       CAST(sum(coalesce(len(list_filter(matches, lambda m: len(m.match_results) = 2)), 0)) AS BIGINT) AS matches,
+       CAST(sum(coalesce(len(list_filter(matches, lambda m: len(m.match_results) = 2
+            AND {_DIGITS_SCORE.format(x="m.match_results[1].score")} = {_DIGITS_SCORE.format(x="m.match_results[2].score")})), 0))
+            AS BIGINT) AS draws
+FROM dated
+GROUP BY day
+"""
+
 BY_QUERY = {
+    "incremental_document_ingest": INCREMENTAL_DOCUMENT_INGEST_SQL,
+    "streaming_match_counts": STREAMING_MATCH_COUNTS_SQL,
+    "streaming_best_counters": BEST_COUNTERS_SQL,
+    "incremental_warehouse_refresh": BEST_COUNTERS_SQL,
     "best_counters": BEST_COUNTERS_SQL,
     "winners_losers": WINNERS_LOSERS_SQL,
     "matchup_wins": MATCHUP_WINS_SQL,

@@ -22,7 +22,7 @@ from metaforge.operators import releases as R
 from metaforge.operators.sequence import distinct_ids, number_rows
 from metaforge.plans.inputs import Inputs
 from metaforge.sources.files import write_table
-from metaforge.sources.tables import run_dir
+from metaforge.sources.tables import run_dir, written
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
@@ -50,7 +50,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
         "card_evolve_id", "card_id", "card_previous_evolve", "card_previous_url", "card_poke_finale"
     ))
     flags = t["card_evolve"].select("card_id", "card_poke_finale").distinct()
-    put("deck", C.deck_archetypes(N.deck_compositions(docs), C.final_names(t["card"], flags)).select(
+    put("deck", C.deck_archetypes(N.deck_compositions(docs), written(C.final_names(t["card"], flags), "final_names")).select(
         "deck_id", "player_id", "tournament_id", "deck_comp", "deck_nom"
     ))
     put("deck_card", N.deck_cards(docs))

@@ -6,11 +6,10 @@ the row with the greatest ``(landed_at, file_path)``.
 
 Only the key columns take part in choosing the current version: a map-side combined
 ``max`` per id over three narrow columns, whatever one id's share of the rows. The
-rows that lose (stale copies, a few percent of the table) are checkpointed once and
-removed with a broadcast anti join when their number is below a checked bound;
-beyond it, with a shuffle anti join on ``file_path``, which is unique and so spreads
-evenly. Either way only the nested fields a query reads are carried, since Catalyst
-prunes nested columns before the join.
+rows that lose (stale copies, a few percent of the table) are written once and removed
+with an anti join on ``file_path``, which is unique and so spreads evenly; Spark broadcasts
+the list where it is small. Only the nested fields a query reads are carried, since
+Catalyst prunes nested columns before the join.
 """
 
 from __future__ import annotations
@@ -19,36 +18,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metaforge.functions.text import non_empty
-from metaforge.sources.tables import read_table, shared_dir
-
-# Largest stale-copy list that is broadcast; above it the shuffle path is taken.
-MAX_BROADCAST_KEYS = 1_000_000
+from metaforge.sources.tables import read_table, written
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed documents table ``tourney_docs``, spread over the cores when the
-    scan alone would not use them all."""
+    """The landed documents table ``tourney_docs``."""
     return read_table(spark, data_dir, "tourney_docs", spread_on="file_path")
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows. Stops counting past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def current_documents(
-    docs: DataFrame, keep_unkeyed: bool = False, max_broadcast: int = MAX_BROADCAST_KEYS
-) -> DataFrame:
+def current_documents(docs: DataFrame, keep_unkeyed: bool = False) -> DataFrame:
     """Keep, per non-empty id, only the row with the greatest ``(landed_at, file_path)``.
 
     Rows whose id is null or '' are dropped, or with ``keep_unkeyed`` kept each on its
     own (player and card tables count them).
 
     The file paths of the losing copies are computed once from the three key columns
-    and checkpointed to the shared folder; every query built on the result reads
-    that list instead of re-aggregating the keys. The list is broadcast when its row
-    count is within ``max_broadcast``, else anti-joined with a shuffle on the unique
-    ``file_path``.
+    and written to the shared folder; every query built on the result reads that list
+    instead of re-aggregating the keys.
     """
     keyed = non_empty("id")
     keys = docs.select("id", "landed_at", "file_path").where(keyed)
@@ -57,10 +43,8 @@ def current_documents(
         .agg(F.max(F.struct("landed_at", "file_path")).alias("v"))
         .select(F.col("v.file_path").alias("file_path"))
     )
-    shared_dir(docs.sparkSession)
-    stale = keys.select("file_path").join(latest, "file_path", "left_anti").checkpoint(eager=True)
-    small = fits(stale, max_broadcast)
-    current = docs.where(keyed).join(F.broadcast(stale) if small else stale, "file_path", "left_anti")
+    stale = written(keys.select("file_path").join(latest, "file_path", "left_anti"), "stale_copies")
+    current = docs.where(keyed).join(stale, "file_path", "left_anti")
     if keep_unkeyed:
         current = current.unionByName(docs.where(~keyed))
     return current

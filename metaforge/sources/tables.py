@@ -13,28 +13,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+#: Session setting: how many partitions nested or marked-up tables are dealt out to when read.
+SCAN_PARTITIONS = "metaforge.scan.partitions"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_on: str | None = None) -> DataFrame:
     """Read one stored Parquet table ``<data_dir>/<name>.parquet``.
 
-    With ``spread_on`` (a unique column), a scan that yields fewer input splits than
-    the cluster has cores is hash-partitioned on that column, so per-row work before
-    the first shuffle (exploding nested documents, reading page markup) runs on every
-    core. Large tables come in many splits and are read as they are, with no shuffle.
+    Tables are read in the splits that their files give. For files of a few large row
+    groups, the setting ``metaforge.scan.partitions`` (unset by default) shuffles tables
+    with a ``spread_on`` column (a unique one) into that many partitions first.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    return spread(df, spread_on) if spread_on else df
-
-
-def under_split(df: DataFrame) -> bool:
-    """True when a scan yields fewer input splits than the cluster has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when it has fewer partitions than cores."""
-    if not under_split(df):
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
+    partitions = spark.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions), spread_on) if spread_on and partitions else df
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -63,3 +55,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the shared folder and read back: computed once, safe against lost
+    executors, and of known size, so that Spark broadcasts it only where it is small."""
+    path = f"{run_dir(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

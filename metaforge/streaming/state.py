@@ -20,7 +20,7 @@ from metaforge.functions.text import clean_url, non_empty, scrub
 from metaforge.operators import cards as C
 from metaforge.operators import matchups as M
 from metaforge.operators import normalize as N
-from metaforge.sources.documents import fits
+from metaforge.sources.tables import written
 
 FACTS = ["entries", "matches", "card_lines", "keys"]
 
@@ -94,8 +94,7 @@ def current_paths(keys: DataFrame) -> DataFrame:
 def counters_from_state(spark: SparkSession, state_dir: str, card_pages: DataFrame) -> DataFrame:
     """Best counters over every document recorded in the state."""
     keys = _fact(spark, state_dir, "keys")
-    current = current_paths(keys)
-    current = F.broadcast(current) if fits(current, 1_000_000) else current
+    current = written(current_paths(keys), "current_paths")
 
     def live(name: str) -> DataFrame:
         return _fact(spark, state_dir, name).join(current, "file_path", "left_semi")
@@ -110,7 +109,7 @@ def counters_from_state(spark: SparkSession, state_dir: str, card_pages: DataFra
         .agg(F.max_by("deck_comp", F.struct("landed_at", "file_path", "pos")).alias("deck_comp"))
     )
     flags = C.final_stage_flags(C.evolution_edges(cards, card_pages))
-    named = C.deck_archetypes(decks, C.final_names(cards, flags))
+    named = C.deck_archetypes(decks, written(C.final_names(cards, flags), "final_names"))
     wl = M.winners_losers(live("matches"), named)
     return M.best_counters(M.smoothed_winrates(M.head_to_head(M.matchup_wins(wl))))
 

@@ -68,9 +68,11 @@ def test_archetypes_and_winners(spark):
     assert counters.count() == 0
 
 
-def test_archetypes_fall_back_to_a_join_for_large_final_sets(spark):
-    decks = N.deck_compositions(golden(spark))
+def test_archetypes_name_each_final_card_once_or_nothing(spark):
+    decks = spark.createDataFrame(
+        [("a", "t", "Ember, Bloom, Ember, Seed"), ("b", "t", "Seed"), ("c", "t", None)],
+        "player_id string, tournament_id string, deck_comp string",
+    )
     finals = spark.createDataFrame([("Bloom",), ("Ember",), ("Other",)], "name string")
-    inline = {r["deck_id"]: r["deck_nom"] for r in C.deck_archetypes(decks, finals).collect()}
-    joined = {r["deck_id"]: r["deck_nom"] for r in C.deck_archetypes(decks, finals, max_inline=1).collect()}
-    assert inline == joined
+    named = {r["player_id"]: r["deck_nom"] for r in C.deck_archetypes(decks, finals).collect()}
+    assert named == {"a": "Bloom, Ember", "b": None, "c": None}
