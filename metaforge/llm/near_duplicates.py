@@ -15,7 +15,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metaforge.llm.components import connected_components
@@ -136,6 +136,37 @@ def similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return sized.where(alike).select(*pairs.columns)
 
 
+def open_pairs(left: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b, class, other) of texts in ``left`` (node, class) that are of different
+    classes and may be similar.
+
+    With shingles in one order for all texts, rarest first, two similar sets share one among
+    the first of each: those that are more than a set can lack of the other. Texts made from
+    one template differ in their rare shingles, so few of them meet. Members of the largest
+    class at a shingle are only paired with those of other classes.
+    """
+    sizes = left.groupBy("class").agg(F.count(F.lit(1)).alias("class_texts"))
+    rows = left.join(sizes, "class").join(sets, "node").select(
+        "node", "class", "class_texts", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
+    )
+    common = rows.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("texts"), F.max_by("class", F.struct("class_texts", "class")).alias("largest")
+    )
+    order = Window.partitionBy("node").orderBy("texts", "shingle")
+    rows = rows.join(common, "shingle").withColumn("after", F.col("n") - F.row_number().over(order))
+    slack = 0.001  # for rounding
+    rows = rows.where((F.col("texts") > 1) & (F.col("after") + 1 >= F.col("n") * least - slack))
+    one = rows.where("class <> largest").select("shingle", F.struct("node", "class", "n", "after").alias("x"))
+    other = rows.select("shingle", F.struct("node", "class", "n", "after").alias("y"), (F.col("class") == F.col("largest")).alias("in_largest"))
+    both = F.least("x.after", "y.after") + 1  # at most, if this is the first shingle that they share
+    near = both * (1 + least) >= (F.col("x.n") + F.col("y.n")) * least - slack
+    once = F.col("in_largest") | (F.col("x.node") < F.col("y.node"))
+    found = one.join(other, (one["shingle"] == other["shingle"]) & (F.col("x.class") != F.col("y.class")) & once & near)
+    return found.select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.class").alias("class"), F.col("y.class").alias("other")
+    ).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, folder: str, least: float = 0.8) -> DataFrame:
     """The near-duplicate class of every row of ``docs`` (doc_id, text).
 
@@ -149,7 +180,8 @@ def near_duplicate_classes(docs: DataFrame, folder: str, least: float = 0.8) ->
     Texts that meet in a band are not compared in pairs. Each band's bucket has a random
     leader, whom all members of other classes are compared with and who then leaves the
     bucket. The first leaders are the same for many buckets; rounds with new ones follow
-    as long as they find links.
+    as long as they find links. What then shares a bucket with texts of other classes is
+    searched by its rarest shingles, which misses no link.
     """
     sketched = stored(sketches(docs.where("doc_id is not null")), f"{folder}/sketches")
     texts = sketched.groupBy("text_key").agg(F.min("doc_id").alias("node"), F.min_by(F.struct("bands", F.size("shingles").alias("n")), "doc_id").alias("text"))
@@ -159,6 +191,14 @@ def near_duplicate_classes(docs: DataFrame, folder: str, least: float = 0.8) ->
     sets = sketched.select(F.col("doc_id").alias("node"), "shingles")
     sets = stored(sets.join(members.select("node").distinct(), "node", "left_semi"), f"{folder}/sets")
 
+    def joined_classes(pairs: DataFrame, path: str) -> DataFrame:
+        links = similar(pairs, sets, least).select(F.col("class").alias("a"), F.col("other").alias("b"))
+        return connected_components(links, path).toDF("class", "to")
+
+    def moved(df: DataFrame, joined: DataFrame) -> DataFrame:
+        there = df.join(joined, "class", "left")
+        return there.withColumn("class", F.coalesce("to", "class")).select(*df.columns)
+
     classes = members.select("node", F.col("node").alias("class")).distinct()
     placed = members.withColumn("class", F.col("node"))
     for turn in count():
@@ -173,17 +213,14 @@ def near_duplicate_classes(docs: DataFrame, folder: str, least: float = 0.8) ->
             F.col("node").alias("a"), F.col("leader.node").alias("b"), "class", F.col("leader.class").alias("other")
         )
         pairs = stored(pairs.distinct(), f"{folder}/pairs-{turn}")
-        links = similar(pairs, sets, least).select(F.col("class").alias("a"), F.col("other").alias("b"))
-        joined = connected_components(links, f"{folder}/links-{turn}").toDF("class", "to")
+        joined = joined_classes(pairs, f"{folder}/links-{turn}")
         if turn and joined.isEmpty():
             break
-
-        def moved(df: DataFrame) -> DataFrame:
-            there = df.join(joined, "class", "left")
-            return there.withColumn("class", F.coalesce("to", "class")).select(*df.columns)
-
-        classes = stored(moved(classes), f"{folder}/classes-{turn}")
-        placed = moved(led.where("node <> leader.node").drop("leader"))
+        classes = stored(moved(classes, joined), f"{folder}/classes-{turn}")
+        placed = moved(led.where("node <> leader.node").drop("leader"), joined)
+    left = stored(led.where("node <> leader.node").select("node", "class").distinct(), f"{folder}/left")
+    pairs = stored(open_pairs(left, sets, least), f"{folder}/pairs-left")
+    classes = moved(classes, joined_classes(pairs, f"{folder}/links-left"))
 
     of_text = texts.select("text_key", "node").join(classes, "node", "left")
     of_text = of_text.select("text_key", F.coalesce("class", "node").alias("class_id"))

@@ -17,7 +17,7 @@ import pytest
 from metaforge.llm.exact_duplicates import exact_duplicates, live_texts, text_digest, update_index
 from metaforge.llm.language import fit_languages, identify_languages
 from metaforge.llm.mixing import mix_sources, mixed_texts
-from metaforge.llm.near_duplicates import near_duplicate_classes
+from metaforge.llm.near_duplicates import near_duplicate_classes, open_pairs, similar
 from metaforge.llm.packing import pack
 from metaforge.llm.quality import fit_ratios, quality_measures
 from metaforge.llm.secrets import find_secrets
@@ -159,6 +159,25 @@ def test_repeated_stretches_and_marks(spark):
     assert (row.n_repeat_words, row.n_symbols, row.base_failed) == (20, 2, True)
 
 
+def test_search_by_rarest_shingles_misses_no_similar_pair(spark):
+    rng = random.Random(3)
+    bases = [rng.sample(range(400), rng.randint(1, 40)) for _ in range(12)]
+    sets = [{s if rng.random() < 0.93 else rng.randrange(400) for s in base} for base in bases for _ in range(15)]
+    classes = [0 if i < 30 else i % 90 for i in range(len(sets))]
+    left = spark.createDataFrame(list(enumerate(classes)), "node long, class long")
+    held = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "node long, shingles array<int>")
+    near = {
+        (i, j)
+        for i, a in enumerate(sets)
+        for j, b in enumerate(sets[:i])
+        if classes[i] != classes[j] and 5 * len(a & b) >= 4 * len(a | b)
+    }
+    pairs = open_pairs(left, held, 0.8)
+    found = {(max(r.a, r.b), min(r.a, r.b)) for r in similar(pairs, held, 0.8).collect()}
+    assert len(near) > 50 and found == near
+    assert pairs.count() < len(sets) ** 2 / 8
+
+
 def test_near_duplicates_equal_brute_force(spark, none, folder):
     rng = random.Random(11)
     texts = []
