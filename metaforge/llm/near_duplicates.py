@@ -11,7 +11,6 @@ classes are the connected components of the links.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -179,9 +178,9 @@ def near_duplicate_classes(docs: DataFrame, folder: str, least: float = 0.8) ->
 
     Texts that meet in a band are not compared in pairs. Each band's bucket has a random
     leader, whom all members of other classes are compared with and who then leaves the
-    bucket. The first leaders are the same for many buckets; rounds with new ones follow
-    as long as they find links. What then shares a bucket with texts of other classes is
-    searched by its rarest shingles, which misses no link.
+    bucket. The first leaders are the same for many buckets, the second are new ones. That
+    joins most of each class. Texts that then still share a bucket with other classes are
+    searched by their rarest shingles, which misses no link.
     """
     sketched = stored(sketches(docs.where("doc_id is not null")), f"{folder}/sketches")
     texts = sketched.groupBy("text_key").agg(F.min("doc_id").alias("node"), F.min_by(F.struct("bands", F.size("shingles").alias("n")), "doc_id").alias("text"))
@@ -201,7 +200,7 @@ def near_duplicate_classes(docs: DataFrame, folder: str, least: float = 0.8) ->
 
     classes = members.select("node", F.col("node").alias("class")).distinct()
     placed = members.withColumn("class", F.col("node"))
-    for turn in count():
+    for turn in range(2):
         order = F.xxhash64("node", "bucket", F.lit(turn)) if turn else F.xxhash64("node")
         leader = F.min_by(F.struct("node", "class", "n"), order).alias("leader")
         leaders = placed.groupBy("bucket").agg(leader, F.min("class").alias("low"), F.max("class").alias("high"))
@@ -214,11 +213,10 @@ def near_duplicate_classes(docs: DataFrame, folder: str, least: float = 0.8) ->
         )
         pairs = stored(pairs.distinct(), f"{folder}/pairs-{turn}")
         joined = joined_classes(pairs, f"{folder}/links-{turn}")
-        if turn and joined.isEmpty():
-            break
         classes = stored(moved(classes, joined), f"{folder}/classes-{turn}")
         placed = moved(led.where("node <> leader.node").drop("leader"), joined)
-    left = stored(led.where("node <> leader.node").select("node", "class").distinct(), f"{folder}/left")
+    open_buckets = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+    left = stored(placed.join(open_buckets, "bucket", "left_semi").select("node", "class").distinct(), f"{folder}/left")
     pairs = stored(open_pairs(left, sets, least), f"{folder}/pairs-left")
     classes = moved(classes, joined_classes(pairs, f"{folder}/links-left"))
 
