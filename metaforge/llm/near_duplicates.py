@@ -3,9 +3,11 @@
 Texts are weighted sets of five-word shingles. Each shingle arrives at random components
 of a signature as a Poisson process whose rate is its weight; a component keeps its first
 arrival. Two signatures agree in a component with the probability Jaccard similarity of
-their texts. Signatures are cut into bands, texts that agree in a band are candidates,
-and a candidate pair counts as a link only if its shingle sets are similar enough. The
-classes are the connected components of the links.
+their texts. A text that repeats shingles has a second signature, with equal weights, so
+that texts of similar sets meet however often each repeats a passage. Signatures are cut
+into bands, texts that agree in a band are candidates, and a candidate pair counts as a
+link only if its shingle sets are similar enough. The classes are the connected
+components of the links.
 """
 
 from __future__ import annotations
@@ -25,13 +27,11 @@ SHINGLE_WORDS = 5
 
 COMPONENTS = 128
 
-#: Components in a band: the signature is banded twice. A pair of similarity 0.8 shares no
-#: band of either kind about once in a hundred thousand times. The longer bands part large
+#: Components in a band: each signature is banded twice. A pair of set similarity 0.8 shares
+#: no band of either kind about once in a hundred thousand times. The longer bands part large
 #: groups of half-similar texts, so that the closest texts meet in small buckets.
 BAND_ROWS = (5, 8)
 
-BANDS = sum(COMPONENTS // rows for rows in BAND_ROWS)
-
 SKETCH = "doc_id {}, text_key struct<a: long, b: long>, bands array<long>, shingles array<int>"
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -91,10 +91,18 @@ def band_keys(owner: np.ndarray) -> np.ndarray:
     return np.concatenate(found).view(np.int64)
 
 
+def text_bands(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Distinct band keys of a text with these shingles, which weigh 1 + ln(count) and 1."""
+    equal = band_keys(signature(found, np.ones(len(found))))
+    if counts.max() == 1:
+        return equal
+    return np.union1d(equal, band_keys(signature(found, 1 + np.log(counts))))
+
+
 def sketches(docs: DataFrame) -> DataFrame:
     """Key of the text's words, band keys and shingle set of every row of ``docs`` with a word.
 
-    A shingle weighs 1 + ln(count). In the set, shingles are 32-bit hashes.
+    In the set, shingles are 32-bit hashes.
     """
     hashes = F.transform(F.regexp_extract_all("text", F.lit(WORD), 0), lambda word: F.xxhash64(word))
     worded = docs.select("doc_id", hashes.alias("words")).where(F.size("words") > 0)
@@ -107,15 +115,13 @@ def sketches(docs: DataFrame) -> DataFrame:
             bands, sets = [], []
             for start, end in zip(ends, ends[1:]):
                 found, counts = np.unique(shingles(words[start:end]), return_counts=True)
-                bands.append(band_keys(signature(found, 1 + np.log(counts))))
+                bands.append(text_bands(found, counts))
                 sets.append(np.unique(found.astype(np.uint32)).view(np.int32))
-            sizes = np.cumsum([0, *map(len, sets)])
-            columns = [
-                batch["doc_id"],
-                batch["text_key"],
-                pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, np.concatenate(bands)),
-                pa.ListArray.from_arrays(sizes.astype(np.int32), np.concatenate(sets)),
+            lists = [
+                pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)]).astype(np.int32), np.concatenate(parts))
+                for parts in (bands, sets)
             ]
+            columns = [batch["doc_id"], batch["text_key"], *lists]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "bands", "shingles"])
 
     schema = SKETCH.format(docs.schema["doc_id"].dataType.simpleString())

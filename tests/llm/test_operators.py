@@ -188,6 +188,9 @@ def test_near_duplicates_equal_brute_force(spark, none, folder):
             for _ in range(rng.randint(0, 4)):
                 copy[rng.randrange(120)] = "changed"
             texts.append(" ".join(copy))
+    for _ in range(30):  # the second text repeats a passage that the first lacks
+        base = words(rng, 120)
+        texts += [base, " ".join([base, *[words(rng, 24)] * 10])]
     texts += [None, "", "two words", "two  words", "two other"]
     grams = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} for w in (WORD.findall(t or "") for t in texts)]
     label = list(range(len(texts)))
