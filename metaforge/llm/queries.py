@@ -100,7 +100,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document: counts by pattern, and where they are."""
-    found = find_secrets(read_table(spark, data_dir, "documents"), run_dir(spark, "secrets"))
+    found = find_secrets(read_table(spark, data_dir, "documents"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
     base = F.filter("found", lambda s: s["kind"] != "format")

@@ -243,7 +243,7 @@ def test_packed_pieces_hold_every_id_once(docs, none, rows):
     assert pack(none, path).count() == 0
 
 
-def test_secrets_of_known_and_inferred_formats(spark, none, folder):
+def test_secrets_of_known_and_inferred_formats(spark, none):
     """All credentials here are made up for the test."""
     rng = random.Random(9)
     value = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))
@@ -251,12 +251,15 @@ def test_secrets_of_known_and_inferred_formats(spark, none, folder):
     texts += [f"a file named chapter-{n}-of-the-long-story here" for n in range(80)]
     bare = value(18)
     texts += [f"left é {bare} bare", 'API_key: "abc" TOKEN = "abcdef.1"', "AKIA" + "Z9" * 8, value(40), None, ""]
+    texts += [f"auth={value(18)}", f"see X_AUTH_KEY={value(18)}, then", f"a pin {value(12)} here"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.found] for r in find_secrets(docs, folder).collect()}
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.found] for r in find_secrets(docs).collect()}
     assert all([kind for kind, *_ in found[n]] == ["assign"] for n in range(80))
     assert all(found[n] == [] for n in range(80, 160))
     assert found[160] == [("format", 7, 25)]
     assert found[161] == [("assign", 15, 32)]
     assert found[162] == [("access", 0, 20)] and found[163] == [("hex", 0, 40)]
     assert found[164] == found[165] == []
-    assert find_secrets(none, f"{folder}-none").count() == 0
+    assert found[166] == [("format", 5, 23)] and found[167] == [("format", 15, 33)]
+    assert found[168] == [("format", 6, 18)]
+    assert find_secrets(none).count() == 0
