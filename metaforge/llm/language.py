@@ -40,13 +40,18 @@ def fit_languages(docs: DataFrame) -> dict[str, bytes]:
     """A dictionary for each language of the labelled rows of ``docs`` (text, lang).
 
     It holds words of SAMPLE_TEXTS texts, those with the smallest hash, SAMPLE_BYTES from
-    each: a fixed size however many rows there are. Rows without text or lang are ignored.
+    each: a fixed size however many rows there are. Texts that begin alike count once, so
+    that copies don't fill the sample. Rows without text or lang are ignored.
     """
-    chosen = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    sample = labelled.withColumn("_n", F.row_number().over(chosen)).where(F.col("_n") <= SAMPLE_TEXTS)
+    start = F.substring("text", 1, 4 * SAMPLE_BYTES)
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.select("lang", start.alias("start"), F.xxhash64(start).alias("hash"))
+    order = Window.partitionBy("lang").orderBy("hash")
+    chosen = labelled.select("lang", "hash").distinct().withColumn("_n", F.row_number().over(order))
+    chosen = chosen.where(F.col("_n") <= SAMPLE_TEXTS).select("lang", "hash")
+    sample = labelled.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min("start").alias("start"))
     found: dict[str, list[bytes]] = {}
-    for row in sample.select("lang", F.substring("text", 1, 4 * SAMPLE_BYTES)).collect():
+    for row in sample.select("lang", "start").collect():
         found.setdefault(row[0], []).append(letters(row[1])[:SAMPLE_BYTES])
     return {lang: b"".join(sorted(parts)) for lang, parts in sorted(found.items())}
 

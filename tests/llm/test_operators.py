@@ -114,6 +114,8 @@ def test_language_of_held_out_texts(spark, none):
     text = lambda lang, n: " ".join("".join(rng.choices(parts[lang], k=2)) for _ in range(n))
     known = spark.createDataFrame([(text(x, 60), x) for x in parts for _ in range(50)] + [(None, "aa"), ("12", None)], "text string, lang string")
     model = fit_languages(known)
+    copies = known.crossJoin(spark.range(70)).select("text", "lang")
+    assert fit_languages(copies) == model
     asked = [(text(x, 12), x) for x in parts for _ in range(50)] + [(None, "und"), ("", "und"), ("123 !!", "und")]
     asked = spark.createDataFrame(asked, "text string, expected string")
     found = identify_languages(asked, model).collect()
