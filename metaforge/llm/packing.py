@@ -72,7 +72,7 @@ def pack(
     end_id: int = 0,
     capacity: int = 1024,
     piece: int = 256,
-    stretch: int = 64,
+    stretch: int = 256,
 ) -> DataFrame:
     """Cut ``docs`` (doc_id, text) into pieces and place each in a window.
 
@@ -80,7 +80,8 @@ def pack(
     windows are cut from a long document first, the rest of it into pieces of at most
     ``piece`` ids. ``stretch`` is how many windows of ids are dealt out together, all
     from documents that lie together in the input, so nothing is shuffled and a task
-    holds little more than a stretch. Rows that repeat a doc_id are separate documents.
+    holds little more than a stretch. A stretch takes about one window more than its ids
+    fill, so longer ones leave less padding. Rows that repeat a doc_id are separate documents.
     ``ids`` are little-endian unsigned 32-bit integers. Window numbers are unique, not gapless.
     """
 

@@ -245,6 +245,14 @@ def test_packed_pieces_hold_every_id_once(docs, none, rows):
     assert pack(none, path).count() == 0
 
 
+def test_packed_windows_have_little_padding(spark):
+    rng = random.Random(5)
+    texts = [(n, words(rng, rng.randint(1, 250))) for n in range(1600)]
+    pieces = pack(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), tokenizer()[0])
+    ids, windows = pieces.agg(F.sum("length"), F.count_distinct("sequence_id")).first()
+    assert windows > 300 and ids / (1024 * windows) > 0.98
+
+
 def test_secrets_of_known_and_inferred_formats(spark, none):
     """All credentials here are made up for the test."""
     rng = random.Random(9)
