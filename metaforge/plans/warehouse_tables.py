@@ -13,6 +13,8 @@ from metaforge.plans.inputs import Inputs
 from metaforge.sources.files import write_table
 from metaforge.sources.tables import run_dir
 
+CARD_DETAILS = "metaforge.card_details"
+
 
 def tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).tournaments()
@@ -134,13 +136,17 @@ def refresh_card_complement(
 
 
 def card_detail_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the card detail table to a new folder. If the setting ``metaforge.card_details``
+    names the table of an earlier run, only pages of cards without details are read."""
     i = Inputs(spark, data_dir)
+    known = spark.conf.get(CARD_DETAILS, None)
     return refresh_card_complement(
         i.cards(),
         i.card_pages(),
         i.table("element_icons"),
         i.table("element_aliases"),
         f"{run_dir(spark, 'card_complement')}/card_complement",
+        spark.read.parquet(known) if known else None,
     )
 
 
