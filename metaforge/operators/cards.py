@@ -118,22 +118,40 @@ def evolution_links(pages: DataFrame) -> DataFrame:
             scrub_runs(node_text(F.col("l.inner"))).alias("text"),
         )
     )
-    print_rows = (
+    print_rows = search_page_prints(pages).select(
+        F.lit("print").alias("kind"), "source", "target", F.lit(None).cast("string").alias("text")
+    )
+    return search_rows.unionByName(print_rows)
+
+
+def search_page_prints(pages: DataFrame) -> DataFrame:
+    """Rows ``(source, target)``: the distinct print links of each name-search page."""
+    url = F.col("url")
+    hrefs = F.transform(F.filter(_links(F.col("html")), lambda l: l["href"].rlike(PRINT_LINK)), lambda l: l["href"])
+    return (
         pages.where(url.contains("?q=name:"))
+        .select(url.alias("source"), site_root(url).alias("root"), F.explode(F.array_distinct(hrefs)).alias("href"))
+        .select("source", absolute(F.col("href"), F.col("root")).alias("target"))
+        .distinct()
+    )
+
+
+def predecessor_links(pages: DataFrame) -> DataFrame:
+    """Rows ``(card_id, search_url, link_text)``: where each print page says what its card
+    evolves from. Only the link after 'Evolves from' in the card's type line counts, and
+    only if it leads to a name search; the title links to a search for the card itself."""
+    url = F.col("url")
+    said = F.regexp_extract(element_inner(F.col("html"), "p", "card-text-type"), r"(?s)Evolves from(.*)$", 1)
+    return (
+        pages.where(_is_print_page(url))
+        .select(url.alias("card_id"), site_root(url).alias("root"), F.get(_links(said), 0).alias("l"))
+        .where(F.col("l.href").rlike(SEARCH_LINK))
         .select(
-            url.alias("source"),
-            root.alias("root"),
-            F.explode(F.array_distinct(F.transform(F.filter(links, lambda l: l["href"].rlike(PRINT_LINK)), lambda l: l["href"]))).alias("href"),
-        )
-        .select(
-            F.lit("print").alias("kind"),
-            "source",
-            absolute(F.col("href"), F.col("root")).alias("target"),
-            F.lit(None).cast("string").alias("text"),
+            "card_id",
+            absolute(F.col("l.href"), F.col("root")).alias("search_url"),
+            F.nullif(scrub_runs(node_text(F.col("l.inner"))), F.lit("")).alias("link_text"),
         )
-        .dropDuplicates(["source", "target"])
     )
-    return search_rows.unionByName(print_rows)
 
 
 def creature_cards(card_df: DataFrame) -> DataFrame:
@@ -141,21 +159,17 @@ def creature_cards(card_df: DataFrame) -> DataFrame:
 
 
 def evolution_edges(card_df: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per creature print and predecessor print (``card_previous_url``), with
-    the search link text as ``card_previous_evolve``; one row of nulls when the card
-    has no page, no search link, no search page or no print link."""
-    links = evolution_links(pages)
-    search = links.where(F.col("kind") == "search").select(
-        F.col("source").alias("card_id"), F.col("target").alias("search_url"), F.col("text").alias("link_text")
-    )
-    prints = links.where(F.col("kind") == "print").select(
+    """One row per creature print and print of its predecessor (``card_previous_url``), with
+    the predecessor's name as ``card_previous_evolve``. A card without such a print has one
+    row with a null there; its name is null too if its page names no predecessor."""
+    prints = search_page_prints(pages).select(
         F.col("source").alias("search_url"), F.col("target").alias("card_previous_url")
     )
-    found = search.join(prints, "search_url").select(
+    found = predecessor_links(pages).join(prints, "search_url", "left")
+    creatures = creature_cards(card_df).select("card_id")
+    return creatures.join(found, "card_id", "left").select(
         "card_id", F.col("link_text").alias("card_previous_evolve"), "card_previous_url"
     )
-    creatures = creature_cards(card_df).select("card_id")
-    return creatures.join(found, "card_id", "left")
 
 
 def final_stage_flags(edges: DataFrame) -> DataFrame:

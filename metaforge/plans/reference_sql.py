@@ -113,12 +113,16 @@ print_pages AS (
   FROM card_pages
   WHERE regexp_matches(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]+/cards/[^/?#]+/[0-9]+$')
 ),
-search_links AS (
-  SELECT url AS card_id,
-         root || regexp_extract(html, '<a\\b[^>]*href="(/cards[?]q=name:[^"]*)"', 1) AS search_url,
-         {_scrub_runs("trim(regexp_replace(regexp_extract(html, '(?s)<a\\b[^>]*href=\"/cards[?]q=name:[^\"]*\"[^>]*>(.*?)</a>', 1), '<[^>]*>', '', 'g'), " + _WS + ")")} AS link_text
+type_lines AS (
+  SELECT url AS card_id, root,
+         regexp_extract(regexp_extract(html, '(?s)<p class="card-text-type">(.*?)</p>', 1), '(?s)Evolves from(.*)', 1) AS said
   FROM print_pages
-  WHERE regexp_matches(html, '<a\\b[^>]*href="/cards[?]q=name:')
+),
+search_links AS (
+  SELECT card_id, root || regexp_extract(said, '^[^<]*<a href="([^"]*)"', 1) AS search_url,
+         nullif({_scrub_runs("regexp_extract(said, '(?s)<a [^>]*>(.*?)</a>', 1)")}, '') AS link_text
+  FROM type_lines
+  WHERE regexp_matches(said, '^[^<]*<a href="/cards[?]q=name:')
 ),
 search_prints AS (
   SELECT DISTINCT url AS search_url, root || href AS card_previous_url
@@ -132,7 +136,7 @@ search_prints AS (
 creatures AS (SELECT card_id, card_name FROM cards WHERE card_type = 'Cr ature'),
 found AS (
   SELECT s.card_id, s.link_text AS card_previous_evolve, p.card_previous_url
-  FROM search_links s JOIN search_prints p ON p.search_url = s.search_url
+  FROM search_links s LEFT JOIN search_prints p ON p.search_url = s.search_url
 ),
 evolve AS (
   SELECT c.card_id, f.card_previous_evolve, f.card_previous_url

@@ -3,13 +3,13 @@
 Files arrive as ``(path, content bytes)`` in mixed encodings. A byte-order mark
 decides UTF-8 or UTF-16; otherwise bytes that are valid UTF-8 are read as UTF-8,
 anything else as Latin-1. Decoding and parsing are column expressions
-(``decode``, ``try_parse_json``, ``from_json`` with a declared schema), so a bad file
-costs one null, never a failed task, and is routed to quarantine with a reason.
+(``decode``, ``from_json`` with a declared schema), so a bad file costs one null, never a
+failed task, and is routed to quarantine with a reason.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metaforge.schemas import DOCUMENT_COLUMNS, DOCUMENT_FIELDS
@@ -31,79 +31,104 @@ def detect_encoding(content: Column) -> Column:
     )
 
 
-def whole_characters(content: Column, encoding: Column) -> Column:
-    """Whether the bytes after a byte-order mark are whole characters of its encoding.
+#: Whole characters of UTF-16, written as one Latin-1 character a byte: a two-byte unit
+#: outside D800-DFFF, or a high surrogate before a low one.
+WHOLE_UTF16 = {
+    "utf-16le": r"(?s)\A(?:.[^\xD8-\xDF]|.[\xD8-\xDB].[\xDC-\xDF])*+\z",
+    "utf-16be": r"(?s)\A(?:[^\xD8-\xDF].|[\xD8-\xDB].[\xDC-\xDF].)*+\z",
+}
+#: JSON as the standard has it; Spark's reader would also take single quotes and NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-    UTF-16 needs whole two-byte units, with every high surrogate before a low one."""
 
-    def surrogates(high_byte: int) -> Column:
-        units = F.sequence(F.lit(2), F.length(content) - 1, F.lit(2))
-        kinds = F.transform(units, lambda at: F.hex(F.substring(content, at + 1 + high_byte, 1)))
-        marks = F.transform(kinds, lambda k: F.when(k.between("D8", "DB"), "h").when(k.between("DC", "DF"), "l").otherwise("."))
-        return F.regexp_replace(F.array_join(marks, ""), "hl", "").rlike("[hl]")
+def without_mark(content: Column, encoding: Column) -> Column:
+    """The bytes after the byte-order mark, if there is one."""
+    mark = F.when(encoding == "utf-8-bom", 3).when(encoding.startswith("utf-16"), 2).otherwise(0)
+    return F.substring(content, mark + 1, F.length(content))
 
-    units = (F.length(content) % 2 == 0) & (F.length(content) > 2)
-    utf16 = lambda high: (F.length(content) == 2) | F.when(units, ~surrogates(high)).otherwise(F.lit(False))
+
+def decode_text(body: Column, encoding: Column) -> Column:
+    """The text of a file's bytes without their mark; null if they don't fit the encoding."""
+    as_bytes = F.decode(body, "ISO-8859-1")
+    whole = lambda name: as_bytes.rlike(WHOLE_UTF16[name])
     return (
-        F.when(encoding == "utf-8-bom", F.is_valid_utf8(F.substring(content, 4, F.length(content)).cast("string")))
-        .when(encoding == "utf-16le", utf16(1))
-        .when(encoding == "utf-16be", utf16(0))
-        .otherwise(F.lit(True))
+        F.when(encoding == "latin-1", as_bytes)
+        .when((encoding == "utf-16le") & whole("utf-16le"), F.decode(body, "UTF-16LE"))
+        .when((encoding == "utf-16be") & whole("utf-16be"), F.decode(body, "UTF-16BE"))
+        .when(encoding.startswith("utf-8") & F.is_valid_utf8(body.cast("string")), F.decode(body, "UTF-8"))
     )
 
 
-def decode_text(content: Column, encoding: Column) -> Column:
-    """The file's text under its detected encoding, byte-order mark removed; null if the
-    bytes don't fit the mark."""
+def one_json_value(text: Column) -> Column:
+    """Whether a text is one complete JSON value, with nothing but white space around it.
 
-    def rest(n: int) -> Column:
-        return F.substring(content, n + 1, F.length(content))
+    Spark's JSON functions ignore what follows the first value. So the text is read as the
+    first of two elements of a list, the second being its own checksum, which no text holds."""
+    mark = F.md5(text.cast("binary"))
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(listed) == 2) & (F.get(listed, 1) == mark), F.lit(False))
 
-    return (
-        F.when(~whole_characters(content, encoding), F.lit(None))
-        .when(encoding == "utf-8-bom", F.decode(rest(3), "UTF-8"))
-        .when(encoding == "utf-16le", F.decode(rest(2), "UTF-16LE"))
-        .when(encoding == "utf-16be", F.decode(rest(2), "UTF-16BE"))
-        .when(encoding == "utf-8", F.decode(content, "UTF-8"))
-        .otherwise(F.decode(content, "ISO-8859-1"))
-    )
+
+def unreadable(reason: Column, text: Column) -> Column:
+    """``reason`` where it applies, else why a text is not one JSON object, else null."""
+    started = text.rlike(r"\A[ \t\n\r]*\{")
+    return reason.when(~one_json_value(text), "malformed").when(~started, "not_object")
 
 
-def _json_kind(text: Column) -> Column:
-    parsed = F.try_parse_json(text)
-    return F.when(parsed.isNotNull(), F.regexp_extract(F.schema_of_variant(parsed), r"^([A-Z]+)", 1))
+def once(df: DataFrame, *columns: Column) -> DataFrame:
+    """``df`` with more columns that later filters read instead of computing them again."""
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
 
 
 def inspect_files(files: DataFrame) -> DataFrame:
-    """Per file: ``path``, ``encoding``, decoded ``text``, ``readable`` (one JSON
-    object), ``is_json_name`` and a quarantine ``reason`` (null when readable)."""
-    enc = detect_encoding(F.col("content"))
-    out = files.select("path", "content", enc.alias("encoding"))
-    out = out.withColumn("text", decode_text(F.col("content"), F.col("encoding"))).withColumn(
-        "kind", _json_kind(F.col("text"))
-    )
-    return out.select(
-        "path",
-        "encoding",
-        "text",
-        (F.coalesce(F.col("kind"), F.lit("")) == "OBJECT").alias("readable"),
-        F.col("path").endswith(".json").alias("is_json_name"),
-        F.when(F.length("content") == 0, F.lit("empty"))
-        .when(F.col("text").isNull(), F.lit("broken_encoding"))
-        .when(F.col("kind").isNull(), F.lit("not_json"))
-        .when(F.col("kind") != "OBJECT", F.concat(F.lit("not_object:"), F.lower("kind")))
-        .alias("reason"),
-    )
+    """Add to every file (path, content) its ``encoding``, decoded ``text``, whether that is
+    ``readable`` (one JSON object), ``is_json_name`` and the ``reason`` why it is not readable.
+
+    Reasons: ``empty`` (no bytes besides a byte-order mark), ``undecodable`` (the bytes don't
+    fit their mark), ``malformed`` (not one complete JSON value, also if it is beyond the size
+    or depth that Spark's JSON reader takes) and ``not_object``."""
+    encoding = F.col("encoding")
+    found = files.withColumn("encoding", detect_encoding(F.col("content")))
+    found = found.withColumn("_body", without_mark(F.col("content"), encoding))
+    found = once(found, decode_text(F.col("_body"), encoding).alias("text"), (F.length("_body") == 0).alias("_empty"))
+    reason = F.when(F.col("_empty"), "empty").when(F.col("text").isNull(), "undecodable")
+    found = once(found, unreadable(reason, F.col("text")).alias("reason")).drop("_body", "_empty")
+    return found.withColumns({"readable": F.col("reason").isNull(), "is_json_name": F.col("path").endswith(".json")})
 
 
 def land_documents(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed document rows and the quarantine of ``.json`` files that cannot be read.
 
     Fields keep the document's text; JSON numbers become their decimal text; an
-    explicit null and a missing key are both null; unknown keys are dropped."""
-    inspected = inspect_files(files).where(F.col("is_json_name"))
-    docs = inspected.where(F.col("readable")).select(
-        "path", F.from_json("text", DOCUMENT_FIELDS).alias("d")
-    ).select("path", *[F.col(f"d.{c}").alias(c) for c in DOCUMENT_COLUMNS])
-    quarantine = inspected.where(~F.col("readable")).select("path", "encoding", "reason")
-    return docs, quarantine
+    explicit null and a missing key are both null; unknown keys are dropped. Of a key that
+    an object repeats, the last value counts. Columns other than ``content`` are kept."""
+    inspected = inspect_files(files).where("is_json_name")
+    kept = [c for c in files.columns if c != "content"]
+    docs = inspected.where("readable").select(*kept, F.from_json("text", DOCUMENT_FIELDS).alias("d"))
+    quarantine = inspected.where("not readable").select(
+        *kept, F.length("content").cast("long").alias("n_bytes"), "encoding", "reason"
+    )
+    return docs.select(*kept, *[F.col(f"d.{c}").alias(c) for c in DOCUMENT_COLUMNS]), quarantine
+
+
+def scan_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``.json`` files in a folder as (path, content, modified_at), for :func:`land_documents`."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(folder)
+    return files.select("path", "content", F.col("modificationTime").alias("modified_at"))
+
+
+def scan_documents(spark: SparkSession, folder: str, lines: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The UTF-8 ``.json`` files of a folder: documents, and the records that are none.
+
+    A file holds one document, or with ``lines`` one on each line, which is how this
+    library writes them. Both tables keep the file's ``path``; the second has the ``record``
+    and the ``reason``. Every record is in one of them. Blank lines are no records. Files in
+    other encodings need :func:`scan_files`."""
+    read = spark.read.option("pathGlobFilter", "*.json").text(folder, wholetext=not lines)
+    records = read.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("record"))
+    if lines:
+        records = records.where(F.col("record").rlike(r"[^ \t\r]"))
+    reason = F.when(F.length("record") == 0, "empty").when(~F.is_valid_utf8("record"), "undecodable")
+    checked = once(records, unreadable(reason, F.col("record")).alias("reason"))
+    docs = checked.where("reason is null").select("path", F.from_json("record", DOCUMENT_FIELDS).alias("d"))
+    return docs.select("path", "d.*"), checked.where("reason is not null")

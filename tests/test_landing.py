@@ -2,7 +2,12 @@
 
 import json
 
-from metaforge.sources.landing import inspect_files, land_documents
+import pytest
+from metaforge.plans.storage import document_quarantine
+from metaforge.sources.files import write_json_documents
+from metaforge.sources.landing import inspect_files, land_documents, scan_documents, scan_files
+from metaforge.sources.tables import read_table
+from pyspark.sql import functions as F
 
 DOC = {"id": "t1", "name": "Café", "nb_players": 4, "players": [{"id": "a", "placing": 2, "decklist": [{"count": 2}]}], "extra": 1}
 
@@ -46,4 +51,60 @@ def test_land(spark):
         assert r.nb_players == "4"
         assert r.players[0].placing == "2" and r.players[0].decklist[0]["count"] == "2"
     reasons = {r.path: r.reason for r in quarantine.collect()}
-    assert reasons == {"out/trunc.json": "not_json", "out/empty.json": "empty", "out/array.json": "not_object:array"}
+    assert reasons == {"out/trunc.json": "malformed", "out/empty.json": "empty", "out/array.json": "not_object"}
+
+
+#: Texts that are not one JSON object, or are one in an unusual form, with the expected reason.
+ODD_TEXTS = {
+    '{"id":"a"} more': "malformed", '{"id":"a"}{"id":"b"}': "malformed", '{"id":"a"}]': "malformed",
+    '{"id":"a"}, {"id":"b"}': "malformed", "{'id':'a'}": "malformed", '{"id":NaN}': "malformed", '{"id":"a"': "malformed",
+    " \n": "malformed", '"text"': "not_object", "null": "not_object", "[{}]": "not_object",
+    '{"id":"a","id":"b"}': None, ' {"id":"b", "players": 3}\r\n': None,
+}
+
+
+def test_only_one_whole_object_is_a_document(spark, tmp_path):
+    for n, text in enumerate(ODD_TEXTS):
+        (tmp_path / f"{n}.json").write_text(text, newline="")
+    (tmp_path / "0.json.tmp").write_text("{}")
+    expected = {f"{n}.json": reason for n, reason in enumerate(ODD_TEXTS.values())}
+    for docs, rejects in (land_documents(scan_files(spark, str(tmp_path))), scan_documents(spark, str(tmp_path))):
+        found = {r.path.rsplit("/", 1)[1]: r.reason for r in rejects.collect()}
+        landed = {r.path.rsplit("/", 1)[1]: r.id for r in docs.collect()}
+        assert set(landed.values()) == {"b"}
+        assert found | dict.fromkeys(landed) == expected and not found.keys() & landed.keys()
+
+
+def test_cut_and_marked_encodings(spark):
+    """The bytes are broken on purpose for the test."""
+    whole = '{"id":"a\U0001f600"}'
+    contents = {
+        "empty": [b"\xff\xfe", b"\xef\xbb\xbf", b""],
+        "undecodable": [b"\xff\xfe" + whole.encode("utf-16-le")[:-1], b"\xff\xfe" + whole.encode("utf-16-le")[:18],
+                        b"\xfe\xff" + whole.encode("utf-16-le"), b"\xef\xbb\xbf{\"id\":\"\xc3"],
+        None: [b"\xff\xfe" + whole.encode("utf-16-le"), b"\xfe\xff" + whole.encode("utf-16-be")],
+    }
+    rows = [(f"{reason}/{n}.json", c) for reason, cs in contents.items() for n, c in enumerate(cs)]
+    for row in inspect_files(spark.createDataFrame(rows, "path string, content binary")).collect():
+        if row.path != "undecodable/2.json":  # swapped bytes may be valid characters, but no JSON
+            assert str(row.reason) == row.path.split("/")[0]
+        assert row.readable == (row.text == whole)
+
+
+def test_documents_read_back_by_line(spark, tmp_path):
+    docs = land_documents(files(spark))[0].drop("path")
+    write_json_documents(docs, f"{tmp_path}/lines")
+    good, broken = scan_documents(spark, f"{tmp_path}/lines", lines=True)
+    assert sorted(good.drop("path").collect()) == sorted(docs.collect()) and broken.isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_each_json_file_is_landed_or_quarantined(spark, data_root, folder):
+    data_dir = str(data_root / folder)
+    quarantined = document_quarantine(spark, data_dir)
+    for name in ("doc_files", "salvaged_files"):
+        stored = read_table(spark, data_dir, name).where(F.col("path").endswith(".json"))
+        paths = [r.path for r in land_documents(stored)[0].select("path").collect()]
+        paths += [r.path for r in quarantined.where(F.col("source") == name).collect()]
+        assert sorted(paths) == sorted(r.path for r in stored.select("path").collect())
+    assert {r.reason for r in quarantined.collect()} <= {"empty", "undecodable", "malformed", "not_object"}

@@ -22,7 +22,7 @@ def test_files_cut_within_a_character_go_to_quarantine(spark):
     docs, quarantine = land_documents(spark.createDataFrame([(k, bytearray(v)) for k, v in files.items()], "path string, content binary"))
     assert {r.path: r.id for r in docs.collect()} == {k: "a😀" for k in ("le.json", "be.json", "u8.json")}
     reasons = {r.path: r.reason for r in quarantine.collect()}
-    assert {k for k, v in reasons.items() if v == "broken_encoding"} == {"cut16.json", "half.json", "bom8.json"}
+    assert {k for k, v in reasons.items() if v == "undecodable"} == {"cut16.json", "half.json", "bom8.json"}
     assert "mark.json" in reasons
 
 
