@@ -27,13 +27,9 @@ def digits_int(c: Column | str, default: int | None = None) -> Column:
 
 
 def count_or_one(c: Column | str) -> Column:
-    """Card count: digits give their integer, null or '' give 1, anything else null."""
+    """Card count: digits alone give their integer, null or '' give 1, anything else null."""
     c = _col(c)
-    t = strip_space(c)
-    return (
-        F.when(c.isNull() | (t == ""), F.lit(1))
-        .when(t.rlike(DIGITS), t.try_cast("int"))
-    )
+    return F.when(F.coalesce(c, F.lit("")) == "", F.lit(1)).when(c.rlike(r"\A[0-9]+\z"), c.try_cast("int"))
 
 
 def iso_timestamp(c: Column | str) -> Column:

@@ -1,12 +1,10 @@
 """Flatten current tournament documents into warehouse tables.
 
-Every builder starts from document rows and uses ``posexplode`` so that the array
-position of a player, decklist line or match travels with the row; "last wins" and
-"first wins" rules are then ``max_by``/``min_by`` aggregations over
-``(landed_at, file_path, position)``, which Spark combines map-side, so a very common
-key (a staple card, a prolific player) never gathers its rows in one task.
-Validity rules that concern one document are array filters evaluated before the
-explode, which keeps them narrow.
+The tables of players, decks and cards all come from :func:`entries`, one row per player
+entry with its texts scrubbed. Their builders take documents, or the stored entries where a
+job builds several tables. "Last wins" and "first wins" rules are ``max_by``/``min_by``
+aggregations over ``(landed_at, file_path, position)``, which Spark combines map-side, so a
+very common key (a staple card, a prolific player) never gathers its rows in one task.
 """
 
 from __future__ import annotations
@@ -44,20 +42,63 @@ def player_entries(docs: DataFrame) -> DataFrame:
     ).withColumn("pos", F.col("pos") + 1)
 
 
+def _line(l: Column, i: Column) -> Column:
+    return F.struct(
+        F.coalesce(clean_url(l["url"]), F.lit("")).alias("card_id"),
+        l["name"].alias("raw_name"),
+        l["type"].alias("raw_type"),
+        count_or_one(l["count"]).alias("count"),
+        (i + 1).alias("line_pos"),
+    )
+
+
+#: What is read from a player entry: ids and texts scrubbed (null as ''), the placing where it
+#: is a number, the ``names`` of the listed cards, and the ``lines`` of the decklist.
+ENTRY_FIELDS = {
+    "player_id": lambda p: scrub(p["id"], null_as_empty=True),
+    "player_name": lambda p: scrub(p["name"], null_as_empty=True),
+    "player_country": lambda p: scrub(p["country"], null_as_empty=True),
+    "named": lambda p: non_empty(p["id"]) & non_empty(p["name"]),
+    "placing": lambda p: F.when(p["placing"].rlike(r"^[0-9]+$"), p["placing"].try_cast("int")),
+    "names": lambda p: F.filter(F.transform(p["decklist"], lambda l: scrub(l["name"])), lambda n: n != ""),
+    "lines": lambda p: F.transform(p["decklist"], _line),
+}
+
+
+def entries(docs: DataFrame, *fields: str) -> DataFrame:
+    """One row per player entry of ``docs``, with these ENTRY_FIELDS, or all of them.
+
+    Values are computed inside the players array before it is exploded, so each is evaluated
+    once whatever filters and joins follow. Stored entries pass through."""
+    if "players" not in docs.columns:
+        return docs
+    read = fields or tuple(ENTRY_FIELDS)
+    entry = lambda p: F.struct(*[ENTRY_FIELDS[field](p).alias(field) for field in read])
+    return docs.select(
+        "file_path",
+        "landed_at",
+        scrub("id", null_as_empty=True).alias("tournament_id"),
+        scrub("name", null_as_empty=True).alias("tournament_name"),
+        F.posexplode(F.transform("players", entry)).alias("pos", "_entry"),
+    ).select("file_path", "landed_at", "tournament_id", "tournament_name", F.expr("pos + 1 as pos"), "_entry.*")
+
+
+#: Which entries count for a deck or a participation.
+IDENTIFIED = "player_id <> '' and tournament_id <> ''"
+RANKED = f"{IDENTIFIED} and placing > 0"
+#: Which of the exploded lines ``l`` count for the card table and for decks.
+NAMED_PRINT = "l.card_id <> '' and coalesce(l.raw_name, '') <> '' and coalesce(l.raw_type, '') <> ''"
+COUNTED_PRINT = "l.card_id <> '' and l.count is not null"
+
+
 def players(docs: DataFrame) -> DataFrame:
     """Distinct players, scrubbed; the last entry by document then position wins."""
-    entries = player_entries(docs).where(non_empty("p.id") & non_empty("p.name"))
+    value = F.struct("player_name", "player_country")
     return (
-        entries.select(
-            scrub("p.id").alias("player_id"),
-            F.struct(
-                scrub("p.name").alias("player_name"),
-                scrub("p.country", null_as_empty=True).alias("player_country"),
-            ).alias("v"),
-            F.struct("landed_at", "file_path", "pos").alias("o"),
-        )
+        entries(docs, "player_id", "player_name", "player_country", "named")
+        .where("named")
         .groupBy("player_id")
-        .agg(F.max_by("v", "o").alias("v"))
+        .agg(F.max_by(value, F.struct("landed_at", "file_path", "pos")).alias("v"))
         .select("player_id", "v.player_name", "v.player_country")
     )
 
@@ -65,23 +106,11 @@ def players(docs: DataFrame) -> DataFrame:
 def participations(docs: DataFrame) -> DataFrame:
     """Ranked entries with a positive all-digit placing; the first valid entry of a
     player in a document, then identical rows removed."""
-    entries = player_entries(docs).select(
-        "file_path",
-        "pos",
-        scrub("p.id", null_as_empty=True).alias("player_id"),
-        scrub("p.name", null_as_empty=True).alias("player_name"),
-        scrub("doc_id", null_as_empty=True).alias("tournament_id"),
-        scrub("doc_name", null_as_empty=True).alias("tournament_name"),
-        F.when(F.col("p.placing").rlike(r"^[0-9]+$"), F.col("p.placing").try_cast("int")).alias(
-            "participation_placing"
-        ),
-    )
-    valid = entries.where(
-        (F.col("player_id") != "") & (F.col("tournament_id") != "") & (F.col("participation_placing") > 0)
-    )
     cols = ["player_id", "player_name", "tournament_id", "tournament_name", "participation_placing"]
+    valid = entries(docs, "player_id", "player_name", "placing").where(RANKED)
     first = (
-        valid.groupBy("file_path", "player_id")
+        valid.withColumnRenamed("placing", "participation_placing")
+        .groupBy("file_path", "player_id")
         .agg(F.min_by(F.struct(*cols), "pos").alias("v"))
         .select("v.*")
         .dropDuplicates(cols)
@@ -100,18 +129,13 @@ def deck_lines(docs: DataFrame) -> DataFrame:
 
 def cards(docs: DataFrame) -> DataFrame:
     """Distinct card prints keyed by cleaned URL; the last line seen wins."""
-    lines = deck_lines(docs).where(non_empty("l.url") & non_empty("l.name") & non_empty("l.type"))
+    lines = entries(docs, "lines").select("file_path", "landed_at", "pos", F.explode("lines").alias("l"))
     # The winning raw name and type are scrubbed after the aggregation, once per card.
     return (
-        lines.select(
-            clean_url("l.url").alias("card_id"),
-            F.struct(F.col("l.name").alias("name"), F.col("l.type").alias("type")).alias("v"),
-            F.struct("landed_at", "file_path", "pos", "line_pos").alias("o"),
-        )
-        .where(F.col("card_id") != "")
-        .groupBy("card_id")
-        .agg(F.max_by("v", "o").alias("v"))
-        .select("card_id", scrub("v.name").alias("card_name"), scrub("v.type").alias("card_type"))
+        lines.where(NAMED_PRINT)
+        .groupBy(F.col("l.card_id").alias("card_id"))
+        .agg(F.max_by("l", F.struct("landed_at", "file_path", "pos", "l.line_pos")).alias("v"))
+        .select("card_id", scrub("v.raw_name").alias("card_name"), scrub("v.raw_type").alias("card_type"))
     )
 
 
@@ -171,58 +195,19 @@ def matches(docs: DataFrame) -> DataFrame:
     return distinct_ids(match_rows(docs), ["file_path", "match_pos"], "match_id").select("match_id", *MATCH_COLUMNS)
 
 
-def _latest_entry(entries: DataFrame, value: Column) -> DataFrame:
+def _latest_entry(listed: DataFrame, value: Column) -> DataFrame:
     """Per (player_id, tournament_id) keep ``value`` of the entry latest by
     (landed_at, file_path, pos): a repeated player's later entry wins."""
     return (
-        entries.groupBy("player_id", "tournament_id")
+        listed.groupBy("player_id", "tournament_id")
         .agg(F.max_by(value, F.struct("landed_at", "file_path", "pos")).alias("v"))
     )
 
 
-def deck_entries(docs: DataFrame, with_lines: bool = False) -> DataFrame:
-    """Player entries with scrubbed ids and their non-empty scrubbed card names
-    (``names``), or with ``with_lines`` their valid print lines (``lines``) instead.
-
-    Per-player and per-line values are computed inside the players array before it
-    is exploded, so each is evaluated once whatever filters and joins follow."""
-
-    def entry(p: Column) -> Column:
-        fields = [scrub(p["id"], null_as_empty=True).alias("player_id")]
-        if not with_lines:
-            names = F.filter(F.transform(p["decklist"], lambda l: scrub(l["name"])), lambda n: n != "")
-            fields.append(names.alias("names"))
-        else:
-            lines = F.transform(
-                p["decklist"],
-                lambda l, i: F.struct(
-                    clean_url(l["url"]).alias("card_id"),
-                    l["name"].alias("raw_name"),
-                    count_or_one(l["count"]).alias("count"),
-                    (i + 1).alias("line_pos"),
-                ),
-            )
-            kept = F.filter(lines, lambda x: (F.coalesce(x["card_id"], F.lit("")) != "") & x["count"].isNotNull())
-            fields.append(kept.alias("lines"))
-        return F.struct(*fields)
-
-    return (
-        docs.select(
-            "file_path",
-            "landed_at",
-            scrub("id", null_as_empty=True).alias("tournament_id"),
-            F.transform("players", entry).alias("entries"),
-        )
-        .select("file_path", "landed_at", "tournament_id", F.posexplode("entries").alias("pos", "e"))
-        .select("file_path", "landed_at", (F.col("pos") + 1).alias("pos"), "tournament_id", "e.*")
-        .where((F.col("player_id") != "") & (F.col("tournament_id") != ""))
-    )
-
-
 def deck_compositions(docs: DataFrame) -> DataFrame:
     """One deck per player and tournament: sorted card names joined with ', '."""
-    entries = deck_entries(docs).where(F.size("names") > 0)
-    latest = _latest_entry(entries, F.array_join(F.array_sort("names"), ", "))
+    listed = entries(docs, "player_id", "names").where(f"{IDENTIFIED} and size(names) > 0")
+    latest = _latest_entry(listed, F.array_join(F.array_sort("names"), ", "))
     return latest.select(
         deck_key("player_id", "tournament_id").alias("deck_id"),
         "player_id",
@@ -233,11 +218,15 @@ def deck_compositions(docs: DataFrame) -> DataFrame:
 
 def deck_cards(docs: DataFrame) -> DataFrame:
     """Quantity of each print in each deck: the largest listed count (not the sum);
-    card_name is the scrubbed name of the deck's last line of that print."""
-    entries = deck_entries(docs, with_lines=True).where(F.size("lines") > 0)
-    latest = _latest_entry(entries, F.col("lines"))
+    card_name is the scrubbed name of the deck's last line of that print.
+
+    Of a player's entries in a tournament, the last one with a decklist counts, even if
+    none of its lines does."""
+    listed = entries(docs, "player_id", "lines").where(f"{IDENTIFIED} and size(lines) > 0")
     return (
-        latest.select("player_id", "tournament_id", F.explode("v").alias("l"))
+        _latest_entry(listed, F.col("lines"))
+        .select("player_id", "tournament_id", F.explode("v").alias("l"))
+        .where(COUNTED_PRINT)
         .groupBy("player_id", "tournament_id", F.col("l.card_id").alias("card_id"))
         .agg(
             F.max("l.count").alias("count"),
@@ -254,6 +243,46 @@ def deck_cards(docs: DataFrame) -> DataFrame:
     )
 
 
+def superseded_entries(docs: DataFrame) -> DataFrame:
+    """Where (file_path, pos) a player's decklist gave way to a later one of the tournament."""
+    listed = player_entries(docs).where(F.size("p.decklist") > 0).select(
+        "file_path", "landed_at", "pos",
+        scrub("p.id", null_as_empty=True).alias("player_id"),
+        scrub("doc_id", null_as_empty=True).alias("tournament_id"),
+    ).where(IDENTIFIED)
+    latest = _latest_entry(listed, F.struct("file_path", "pos")).select("v.*")
+    return listed.select("file_path", "pos").join(latest, ["file_path", "pos"], "left_anti").distinct()
+
+
+def deck_card_rejects(docs: DataFrame) -> DataFrame:
+    """Every decklist line that :func:`deck_cards` leaves out, with the first reason that
+    applies. Lines merged with another line of the same card are counted there."""
+    lines = player_entries(docs).select(
+        "file_path", "doc_id", "pos", F.col("p.id").alias("player_id"), F.posexplode("p.decklist").alias("at", "l")
+    )
+    older = superseded_entries(docs).withColumn("_older", F.lit(True))
+    reason = (
+        F.when(scrub("doc_id", null_as_empty=True) == "", "empty_tournament_id")
+        .when(scrub("player_id", null_as_empty=True) == "", "empty_player_id")
+        .when(F.col("_older"), "repeated_player")
+        .when(F.coalesce(clean_url("l.url"), F.lit("")) == "", "empty_card_id")
+        .when(count_or_one("l.count").isNull(), "invalid_count")
+    )
+    return (
+        lines.join(older, ["file_path", "pos"], "left")
+        .select(
+            "file_path",
+            F.col("pos").cast("int").alias("player_pos"),
+            (F.col("at") + 1).cast("int").alias("line_pos"),
+            "player_id",
+            "l.url",
+            "l.count",
+            reason.alias("reason"),
+        )
+        .where(F.col("reason").isNotNull())
+    )
+
+
 def deck_match_results(match_df: DataFrame) -> DataFrame:
     """Both sides of every match as deck rows with 0/1 win, draw and loss flags.
     One scan: each match row yields an array of its two sides, then ``inline``.

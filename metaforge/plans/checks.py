@@ -3,11 +3,12 @@ building, lenient casts, load monitoring, duplicates, key checks and rejects."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metaforge.functions.casts import digits_int, iso_timestamp
-
 from metaforge.functions.text import clean_url, deck_key, non_empty, rename_reserved, scrub, scrub_deleted, scrub_runs
 from metaforge.operators import normalize as N
 from metaforge.operators import quality as Q
@@ -101,11 +102,10 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    docs = i.documents()
     return Q.key_violations(
         i.raw_documents(),
         i.tournaments(),
-        N.participations(docs),
+        N.participations(i.store_entries()),
         i.match_rows(),
         i.deck_cards(),
         i.cards(),
@@ -120,3 +120,13 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+
+
+def deck_card_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decklist line that the deck-card table leaves out, with the reason, for landed
+    documents and for those that leagues type in."""
+    rejects = [
+        N.deck_card_rejects(Inputs(spark, data_dir, name).documents_with_unkeyed()).select(F.lit(name).alias("source"), "*")
+        for name in ("tourney_docs", "league_docs")
+    ]
+    return reduce(DataFrame.unionByName, rejects)

@@ -17,11 +17,13 @@ from metaforge.sources.tables import read_table, written
 
 
 class Inputs:
-    """Lazily built, memoised inputs of one job over one data folder."""
+    """Lazily built, memoised inputs of one job over one data folder. The documents are
+    those of ``tourney_docs``, or of the tables named, taken as one."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, *document_tables: str):
         self.spark = spark
         self.data_dir = data_dir
+        self.document_tables = document_tables
         self._memo: dict[str, DataFrame] = {}
 
     def _get(self, key: str, build) -> DataFrame:
@@ -37,17 +39,24 @@ class Inputs:
         return self._get(f"pages:{name}", lambda: read_table(self.spark, self.data_dir, name, spread_on="url"))
 
     def raw_documents(self) -> DataFrame:
-        return self._get("raw_docs", lambda: read_documents(self.spark, self.data_dir))
+        return self._get("raw_docs", lambda: read_documents(self.spark, self.data_dir, *self.document_tables))
+
+    def documents_with_unkeyed(self) -> DataFrame:
+        """Current documents plus rows with an empty or null id, each on its own."""
+        return self._get("docs_all", lambda: current_documents(self.raw_documents(), keep_unkeyed=True))
 
     def documents(self) -> DataFrame:
         """Current documents with a non-empty id."""
-        return self._get("docs", lambda: current_documents(self.raw_documents()))
+        return self._get("docs", lambda: self.documents_with_unkeyed().where(non_empty("id")))
 
-    def documents_with_unkeyed(self) -> DataFrame:
-        """Current documents plus rows with an empty or null id, each on its own."""
-        return self._get(
-            "docs_all", lambda: self.documents().unionByName(self.raw_documents().where(~non_empty("id")))
-        )
+    def store_entries(self) -> DataFrame:
+        """Flatten the documents once, for jobs that derive several tables from their players,
+        decks and cards: those tables are then read from the stored entries."""
+        return self._get("entries", lambda: written(N.entries(self.documents_with_unkeyed()), "entries"))
+
+    def entries(self) -> DataFrame:
+        """What tables of players, decks and cards are built from: stored entries, or documents."""
+        return self._memo.get("entries", self.documents_with_unkeyed())
 
     def card_pages(self) -> DataFrame:
         return self.pages("card_pages")
@@ -57,7 +66,7 @@ class Inputs:
         tournaments, so it is written once (to the shared checkpoint folder) and
         every later step of the job reads that small copy instead of re-deriving it
         from the documents."""
-        return self._get("cards", lambda: written(N.cards(self.documents_with_unkeyed()), "cards"))
+        return self._get("cards", lambda: written(N.cards(self.entries()), "cards"))
 
     def tournaments(self) -> DataFrame:
         return self._get("tournaments", lambda: N.tournaments(self.documents()))
@@ -66,7 +75,7 @@ class Inputs:
         return self._get("match_rows", lambda: N.match_rows(self.documents()))
 
     def decks(self) -> DataFrame:
-        return self._get("decks", lambda: N.deck_compositions(self.documents()))
+        return self._get("decks", lambda: N.deck_compositions(self.entries()))
 
     def card_evolve(self) -> DataFrame:
         """Evolution edges and final flags, written like the card table."""
@@ -87,7 +96,7 @@ class Inputs:
         )
 
     def deck_cards(self) -> DataFrame:
-        return self._get("deck_cards", lambda: N.deck_cards(self.documents()))
+        return self._get("deck_cards", lambda: N.deck_cards(self.entries()))
 
     def deck_match_results(self) -> DataFrame:
         return self._get("deck_match", lambda: N.deck_match_results(self.match_rows()))

@@ -386,37 +386,37 @@ GROUP BY d.deck_nom
 
 
 def _count_or_one(x: str) -> str:
-    t = f"trim({x}, {_WS})"
-    return (
-        f"(CASE WHEN {x} IS NULL OR {t} = '' THEN 1 "
-        f"WHEN regexp_matches({t}, '^[0-9]+$') THEN try_cast({t} AS INTEGER) END)"
-    )
+    return f"(CASE WHEN coalesce({x}, '') = '' THEN 1 WHEN regexp_full_match({x}, '[0-9]+') THEN try_cast({x} AS INTEGER) END)"
 
 
-DECK_CARDS_SQL = f"""
-WITH {CURRENT_DOCS_CTE},
-entries AS (
+DECK_CARDS_CTE = f"""
+card_entries AS (
   SELECT coalesce({_scrub('p.id')}, '') AS player_id,
          coalesce({_scrub('d.id')}, '') AS tournament_id,
          d.landed_at, d.file_path, pos,
-         list_filter(
-           list_transform(p.decklist, lambda l, i: struct_pack(
-             card_id := {_clean_url('l.url')}, raw_name := l.name,
-             n := {_count_or_one('l.count')}, line_pos := i)),
-           lambda x: coalesce(x.card_id, '') <> '' AND x.n IS NOT NULL) AS lines
+         list_transform(p.decklist, lambda l, i: struct_pack(
+           card_id := {_clean_url('l.url')}, raw_name := l.name,
+           n := {_count_or_one('l.count')}, line_pos := i)) AS lines
   FROM current_docs d, unnest(d.players) WITH ORDINALITY AS t(p, pos)
 ),
-latest AS (
-  SELECT player_id, tournament_id, lines FROM entries
+latest_lines AS (
+  SELECT player_id, tournament_id, lines FROM card_entries
   WHERE player_id <> '' AND tournament_id <> '' AND len(lines) > 0
   QUALIFY row_number() OVER (
     PARTITION BY player_id, tournament_id ORDER BY landed_at DESC, file_path DESC, pos DESC) = 1
 ),
-flat AS (SELECT player_id, tournament_id, unnest(lines) AS l FROM latest)
-SELECT player_id || '_' || tournament_id AS deck_id, player_id, tournament_id, l.card_id AS card_id,
-       {_scrub('arg_max(l.raw_name, l.line_pos)')} AS card_name, CAST(max(l.n) AS INTEGER) AS count
-FROM flat
-GROUP BY player_id, tournament_id, l.card_id
+flat_lines AS (SELECT player_id, tournament_id, unnest(lines) AS l FROM latest_lines),
+deck_cards AS (
+  SELECT player_id || '_' || tournament_id AS deck_id, player_id, tournament_id, l.card_id AS card_id,
+         {_scrub('arg_max(l.raw_name, l.line_pos)')} AS card_name, CAST(max(l.n) AS INTEGER) AS count
+  FROM flat_lines
+  WHERE coalesce(l.card_id, '') <> '' AND l.n IS NOT NULL
+  GROUP BY player_id, tournament_id, l.card_id
+)"""
+
+DECK_CARDS_SQL = f"""
+WITH {CURRENT_DOCS_CTE}, {DECK_CARDS_CTE}
+SELECT * FROM deck_cards
 """
 
 _PARTICIPATIONS_CTE = f"""

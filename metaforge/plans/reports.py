@@ -33,7 +33,7 @@ def card_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_records(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return G.player_records(N.participations(i.documents()), i.deck_match_results())
+    return G.player_records(N.participations(i.entries()), i.deck_match_results())
 
 
 def organizer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def organizer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tournament_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    return G.tournament_winners(N.participations(i.documents()), i.named_decks())
+    return G.tournament_winners(N.participations(i.entries()), i.named_decks())
 
 
 def player_deck_history(spark: SparkSession, data_dir: str) -> DataFrame:

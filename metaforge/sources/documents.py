@@ -14,6 +14,8 @@ Catalyst prunes nested columns before the join.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,10 @@ from metaforge.functions.text import non_empty
 from metaforge.sources.tables import read_table, written
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed documents table ``tourney_docs``."""
-    return read_table(spark, data_dir, "tourney_docs", spread_on="file_path")
+def read_documents(spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
+    """The landed documents: ``tourney_docs``, or these tables as one."""
+    read = [read_table(spark, data_dir, name, spread_on="file_path") for name in tables or ("tourney_docs",)]
+    return reduce(DataFrame.unionByName, read)
 
 
 def current_documents(docs: DataFrame, keep_unkeyed: bool = False) -> DataFrame:
@@ -44,10 +47,8 @@ def current_documents(docs: DataFrame, keep_unkeyed: bool = False) -> DataFrame:
         .select(F.col("v.file_path").alias("file_path"))
     )
     stale = written(keys.select("file_path").join(latest, "file_path", "left_anti"), "stale_copies")
-    current = docs.where(keyed).join(stale, "file_path", "left_anti")
-    if keep_unkeyed:
-        current = current.unionByName(docs.where(~keyed))
-    return current
+    current = docs.join(stale, "file_path", "left_anti")
+    return current if keep_unkeyed else current.where(keyed)
 
 
 def first_landed_documents(docs: DataFrame) -> DataFrame:

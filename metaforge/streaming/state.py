@@ -35,7 +35,7 @@ def document_facts(docs: DataFrame) -> dict[str, DataFrame]:
     """Per-document facts of a batch of landed rows (all ids, empty ones included)."""
     keys = docs.select(F.coalesce("id", F.lit("")).alias("id"), "landed_at", "file_path")
     keyed = docs.where(non_empty("id"))
-    entries = N.deck_entries(keyed).where(F.size("names") > 0).select(
+    entries = N.entries(keyed, "player_id", "names").where(f"{N.IDENTIFIED} and size(names) > 0").select(
         "file_path", "landed_at", "pos", "player_id", "tournament_id",
         F.array_join(F.array_sort("names"), ", ").alias("deck_comp"),
     )

@@ -81,8 +81,9 @@ def test_day_first_date(spark, raw, expected):
 
 
 def test_count_or_one(spark):
-    df = spark.createDataFrame([("2",), ("",), (None,), ("x",), ("12",)], "v string")
-    assert [r[0] for r in df.select(casts.count_or_one("v")).collect()] == [2, 1, 1, None, 12]
+    df = spark.createDataFrame([(v,) for v in ("2", "", None, "x", "12", " 2", " ", "2\n", "-1", "9999999999")], "v string")
+    got = [r[0] for r in df.select(casts.count_or_one("v")).collect()]
+    assert got == [2, 1, 1, None, 12, None, None, None, None, None]
 
 
 def test_split_names(spark):
