@@ -262,6 +262,16 @@ def pending_cards(card_df: DataFrame, complement: DataFrame) -> DataFrame:
     return card_df.join(complement.select("card_id"), "card_id", "left_anti").select("card_id", "card_type")
 
 
+def with_missing_icons(details: DataFrame, card_df: DataFrame, icons: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Stored card details with the icon link filled where it is null and the card is a
+    creature of a known element; everything else stays as it is."""
+    todo = details.where("card_element_url is null and card_element is not null").join(creature_cards(card_df), "card_id", "left_semi")
+    found = element_icons(todo.select(F.col("card_id").alias("url"), F.col("card_element").alias("element")), icons, aliases)
+    found = found.select(F.col("url").alias("card_id"), F.col("icon_url").alias("_icon"))
+    filled = details.join(found, "card_id", "left").withColumn("card_element_url", F.coalesce("card_element_url", "_icon"))
+    return filled.select(*details.columns)
+
+
 def evolution_lines(pages: DataFrame) -> DataFrame:
     """Root (basic stage) and depth of every creature name's evolution line.
 

@@ -47,18 +47,18 @@ def winners_losers(match_df: DataFrame, decks: DataFrame) -> DataFrame:
     )
 
 
-def matchup_wins(wl: DataFrame) -> DataFrame:
-    """Wins per ordered pair of different, named archetypes."""
+def matchup_wins(wl: DataFrame, *by: str) -> DataFrame:
+    """Wins per ordered pair of different, named archetypes, within each value of ``by``."""
     w, l = F.col("winner_deck_name"), F.col("looser_deck_name")
     return (
         wl.where(w.isNotNull() & l.isNotNull() & (w != l))
-        .groupBy("winner_deck_name", "looser_deck_name")
+        .groupBy(*by, "winner_deck_name", "looser_deck_name")
         .agg(F.count(F.lit(1)).alias("wins"))
     )
 
 
-def head_to_head(wins: DataFrame) -> DataFrame:
-    """Wins, losses and total per ordered pair that met in either direction.
+def head_to_head(wins: DataFrame, *by: str) -> DataFrame:
+    """Wins, losses and total per ordered pair that met in either direction, within ``by``.
 
     Each counted pair yields two rows in one pass: its wins for (winner, loser) and
     the same count as losses for (loser, winner). One aggregation then fills the
@@ -67,15 +67,16 @@ def head_to_head(wins: DataFrame) -> DataFrame:
     w, l, n = F.col("winner_deck_name"), F.col("looser_deck_name"), F.col("wins")
     zero = F.lit(0).cast("long")
     both = wins.select(
+        *by,
         F.inline(
             F.array(
                 F.struct(w.alias("counter"), l.alias("deck_name"), n.alias("w"), zero.alias("l")),
                 F.struct(l.alias("counter"), w.alias("deck_name"), zero.alias("w"), n.alias("l")),
             )
-        )
+        ),
     )
     return (
-        both.groupBy("counter", "deck_name")
+        both.groupBy(*by, "counter", "deck_name")
         .agg(F.sum("w").alias("wins"), F.sum("l").alias("losses"))
         .withColumn("total_matches", F.col("wins") + F.col("losses"))
     )
@@ -92,17 +93,18 @@ def smoothed_winrates(
     )
 
 
-def best_counters(rates: DataFrame) -> DataFrame:
-    """Per archetype, the counter with the highest rate, then most matches, then the
+def best_counters(rates: DataFrame, *by: str) -> DataFrame:
+    """Per archetype, within ``by``, the counter with the highest rate, then most matches, then the
     smallest name in binary order. Wins and losses are the counter's."""
     best = F.min_by(
         F.struct("counter", "rate", "total_matches", "wins", "losses"),
         F.struct((-F.col("rate")).alias("r"), (-F.col("total_matches")).alias("t"), F.col("counter").alias("c")),
     )
     return (
-        rates.groupBy("deck_name")
+        rates.groupBy(*by, "deck_name")
         .agg(best.alias("b"))
         .select(
+            *by,
             "deck_name",
             F.col("b.counter").alias("best_counter"),
             F.col("b.rate").alias("best_counter_winrate"),

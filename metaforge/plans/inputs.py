@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metaforge.operators import cards as C
 from metaforge.functions.text import non_empty
+from metaforge.operators import cards as C
+from metaforge.operators import matchups as M
 from metaforge.operators import normalize as N
+from metaforge.operators import releases as R
 from metaforge.sources.documents import current_documents, read_documents
 from metaforge.sources.tables import read_table, written
 
@@ -95,6 +97,14 @@ class Inputs:
             ),
         )
 
+    def winners_losers(self) -> DataFrame:
+        return self._get("winners_losers", lambda: M.winners_losers(self.match_rows(), self.named_decks()))
+
+    def tagged_tournaments(self) -> DataFrame:
+        """Tournaments with the release in force on their date."""
+        releases = lambda: R.load_releases(self.table("release_sheet"))
+        return self._get("tagged", lambda: R.release_asof(self.tournaments(), releases()))
+
     def deck_cards(self) -> DataFrame:
         return self._get("deck_cards", lambda: N.deck_cards(self.entries()))
 

@@ -9,7 +9,6 @@ from metaforge.functions.casts import iso_timestamp, month_start
 from metaforge.functions.text import non_empty, scrub
 from metaforge.operators import metagame as G
 from metaforge.operators import normalize as N
-from metaforge.operators import releases as R
 from metaforge.operators import sketches as S
 from metaforge.plans.inputs import Inputs
 
@@ -57,8 +56,7 @@ def card_inclusion_by_archetype(spark: SparkSession, data_dir: str) -> DataFrame
 
 def archetype_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
-    tagged = R.release_asof(i.tournaments(), R.load_releases(i.table("release_sheet")))
-    return G.archetype_by_release(i.named_decks(), tagged, i.deck_match_results())
+    return G.archetype_by_release(i.named_decks(), i.tagged_tournaments(), i.deck_match_results())
 
 
 def approx_players_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,20 @@
 """The full batch build: documents, card pages and the release sheet into warehouse
 tables, ending with the best counter of every archetype.
 
-Tables are built in dependency order and each is written (replacing the previous
-version) before the next stage reads it back, so later stages start from compact
-columnar tables instead of re-deriving them from nested documents, and a lost
-executor only costs the stage in flight.
+Documents are flattened once. Tables are built in dependency order and each is written
+before the next stage reads it back, so later stages start from compact columnar tables
+instead of re-deriving them from nested documents, and a lost executor only costs the stage
+in flight. The finished set then replaces that of the last run, at one fixed place.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metaforge.functions.text import scrub
 from metaforge.operators import cards as C
 from metaforge.operators import matchups as M
 from metaforge.operators import normalize as N
@@ -21,14 +22,25 @@ from metaforge.operators import quality as Q
 from metaforge.operators import releases as R
 from metaforge.operators.sequence import distinct_ids, number_rows
 from metaforge.plans.inputs import Inputs
-from metaforge.sources.files import write_table
-from metaforge.sources.tables import run_dir, written
+from metaforge.sources.files import remove_folder, write_table
+from metaforge.sources.tables import run_dir, shared_dir, written
+
+TABLES = [
+    "extension", "tournament", "player", "participation", "card", "card_complement", "card_evolve",
+    "deck", "deck_card", "match", "deck_match", "match_winners_losers", "deck_counters",
+]
+
+
+def warehouse_place(spark: SparkSession) -> str:
+    """Where the warehouse lies: one folder for each table, in the cluster's shared folder."""
+    return f"{shared_dir(spark)}/metaforge/warehouse"
 
 
 def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """Build every warehouse table under ``out_dir/<table>``; return them read back."""
+    """Build every warehouse table, and ``rejected_rows``, under ``out_dir/<table>``; return
+    them read back."""
     i = Inputs(spark, data_dir)
-    docs = i.documents()
+    docs, entries = i.documents(), i.store_entries()
     t: dict[str, DataFrame] = {}
 
     def put(name: str, df: DataFrame) -> DataFrame:
@@ -38,9 +50,9 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
     sheet = i.table("release_sheet")
     put("extension", R.load_releases(sheet))
     put("tournament", R.release_asof(N.tournaments(docs), t["extension"]))
-    put("player", N.players(i.documents_with_unkeyed()))
-    put("participation", N.participations(docs))
-    put("card", N.cards(i.documents_with_unkeyed()))
+    put("player", N.players(entries))
+    put("participation", N.participations(entries))
+    put("card", N.cards(entries))
     put(
         "card_complement",
         C.card_complement(t["card"], i.card_pages(), i.table("element_icons"), i.table("element_aliases")),
@@ -50,10 +62,10 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
         "card_evolve_id", "card_id", "card_previous_evolve", "card_previous_url", "card_poke_finale"
     ))
     flags = t["card_evolve"].select("card_id", "card_poke_finale").distinct()
-    put("deck", C.deck_archetypes(N.deck_compositions(docs), written(C.final_names(t["card"], flags), "final_names")).select(
+    put("deck", C.deck_archetypes(N.deck_compositions(entries), written(C.final_names(t["card"], flags), "final_names")).select(
         "deck_id", "player_id", "tournament_id", "deck_comp", "deck_nom"
     ))
-    put("deck_card", N.deck_cards(docs))
+    put("deck_card", N.deck_cards(entries))
     put(
         "match",
         number_rows(N.match_rows(docs), ["landed_at", "file_path", "match_pos"], "match_id").select(
@@ -85,6 +97,72 @@ def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
     return t
 
 
+def publish(tables: dict[str, DataFrame], place: str) -> dict[str, DataFrame]:
+    """Replace the tables of the same names at ``place`` and return them read back."""
+    return {name: write_table(df, f"{place}/{name}") for name, df in tables.items()}
+
+
+def reload_warehouse(spark: SparkSession, data_dir: str, place: str) -> dict[str, DataFrame]:
+    """Build the warehouse anew and put it in the place of the last one.
+
+    The set is first built whole in a folder of this run, which is then removed. So a run that
+    fails while it builds leaves the last set as it was; one that fails while it replaces
+    tables is mended by running again."""
+    folder = run_dir(spark, "warehouse")
+    built = publish(build_warehouse(spark, data_dir, folder), place)
+    remove_folder(spark, folder)
+    return built
+
+
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the whole warehouse into a new run folder and return its deck_counters."""
-    return build_warehouse(spark, data_dir, run_dir(spark, "warehouse"))["deck_counters"]
+    """Build the whole warehouse at its fixed place and return its deck_counters."""
+    return reload_warehouse(spark, data_dir, warehouse_place(spark))["deck_counters"]
+
+
+def warehouse_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the whole warehouse at its fixed place and report how many rows each table holds."""
+    tables = reload_warehouse(spark, data_dir, warehouse_place(spark))
+    counts = [tables[name].groupBy().agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows")) for name in TABLES]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def warehouse_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the tables that documents fill, and account for every source entry: loaded,
+    removed as a duplicate, or rejected by the table's rules.
+
+    What each table's source entries are, and which of them its rules accept, is counted over
+    the flattened documents, all of it in one pass for the tables of players, decks and cards."""
+    i, folder = Inputs(spark, data_dir), run_dir(spark, "load")
+    raw, docs, entries = i.raw_documents(), i.documents_with_unkeyed(), i.store_entries()
+
+    def sums(df: DataFrame, **counted: Column | str) -> dict[str, int]:
+        row = df.agg(*[F.coalesce(F.sum(F.expr(c) if isinstance(c, str) else c), F.lit(0)).alias(n) for n, c in counted.items()]).first()
+        return row.asDict()
+
+    accepted = lambda rule: F.coalesce(F.expr(rule), F.lit(False)).cast("long")
+    lines = lambda rule: f"coalesce(size(filter(lines, l -> {rule})), 0)"
+    seen = sums(raw, tournaments=F.lit(1), tournaments_valid=(scrub("id", null_as_empty=True) != "").cast("long"))
+    seen |= sums(docs, matches=F.greatest(F.size("matches"), F.lit(0)))
+    seen |= sums(
+        entries,
+        players=F.lit(1), players_valid=accepted("named"),
+        participations=F.lit(1), participations_valid=accepted(N.RANKED),
+        deck_compositions=F.lit(1), deck_compositions_valid=accepted(f"{N.IDENTIFIED} and size(names) > 0"),
+        cards="greatest(size(lines), 0)", cards_valid=lines(N.NAMED_PRINT),
+        deck_cards="greatest(size(lines), 0)", deck_cards_valid=f"if({N.IDENTIFIED}, {lines(N.COUNTED_PRINT)}, 0)",
+    )
+    loads = {
+        "tournaments": N.tournaments(i.documents()),
+        "players": N.players(entries),
+        "participations": N.participations(entries),
+        "cards": N.cards(entries),
+        "matches": N.matches(i.documents()),
+        "deck_compositions": N.deck_compositions(entries),
+        "deck_cards": N.deck_cards(entries),
+    }
+    rows = []
+    for name, df in loads.items():
+        loaded = write_table(df, f"{folder}/{name}").count()
+        valid = seen.get(f"{name}_valid", loaded)
+        rows.append((name, seen[name], loaded, valid - loaded, seen[name] - valid))
+    return spark.createDataFrame(rows, "table_name string, entries long, loaded long, duplicates long, rejected long")

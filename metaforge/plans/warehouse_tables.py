@@ -97,16 +97,13 @@ def earliest_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
-    tagged = R.release_asof(i.tournaments(), R.load_releases(i.table("release_sheet")))
+    tagged = Inputs(spark, data_dir).tagged_tournaments()
     return tagged.select("tournament_id", "tournament_date", "last_extension")
 
 
 def tournament_release_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the tournament table tagged with its release and write it."""
-    i = Inputs(spark, data_dir)
-    tagged = R.release_asof(i.tournaments(), R.load_releases(i.table("release_sheet")))
-    return write_table(tagged, f"{run_dir(spark, 'tournament')}/tournament")
+    return write_table(Inputs(spark, data_dir).tagged_tournaments(), f"{run_dir(spark, 'tournament')}/tournament")
 
 
 def extract_card_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +147,16 @@ def card_detail_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def card_detail_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored details of an earlier load up to date: known rows stay, cards without
+    a row get one from their page, and missing element icons are filled."""
+    i = Inputs(spark, data_dir)
+    icons, aliases = i.table("element_icons"), i.table("element_aliases")
+    known = C.with_missing_icons(i.table("card_details_known"), i.cards(), icons, aliases)
+    path = f"{run_dir(spark, 'card_complement')}/card_complement"
+    return refresh_card_complement(i.cards(), i.card_pages(), icons, aliases, path, known)
+
+
 def pending_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     complement = C.card_complement(i.cards(), i.card_pages(), i.table("element_icons"), i.table("element_aliases"))
