@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metaforge.llm.divergence import source_divergence as compare_sources
 from metaforge.llm.exact_duplicates import exact_duplicates
 from metaforge.llm.language import fit_languages, identify_languages
 from metaforge.llm.mixing import mix_sources
@@ -17,11 +18,15 @@ from metaforge.llm.near_duplicates import near_duplicate_classes
 from metaforge.llm.packing import pack
 from metaforge.llm.quality import fit_ratios, quality_measures
 from metaforge.llm.secrets import find_secrets
+from metaforge.llm.shards import deal_to_shards
 from metaforge.llm.token_counts import count_tokens
 from metaforge.llm.token_files import read_token_files, write_token_files
 from metaforge.llm.warc import read_archives, write_archives
 from metaforge.sources.tables import read_table, run_dir
 
+#: Shards that the documents are dealt out to.
+SHARDS = 24
+
 #: Tokens that a training sequence holds; longer documents are reported.
 TOKEN_LIMIT = 2048
 
@@ -108,3 +113,19 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"),
     )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which shard every document goes to, and its place there; shards differ by one row at most."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return deal_to_shards(docs, "doc_id", SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in the words they use, and in which words."""
+    return compare_sources(read_table(spark, data_dir, "documents"), run_dir(spark, "source_divergence"))
