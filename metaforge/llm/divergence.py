@@ -25,32 +25,32 @@ MARK = "\x01"
 LEAST_DOCUMENTS, MOST_TERMS, TOP_TERMS = 3, 2**31 - 1, 200
 
 
-def term_counts(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
+def term_counts(docs: DataFrame, folder: str, least_documents: int = LEAST_DOCUMENTS) -> tuple[DataFrame, DataFrame]:
     """How often each source uses each term, and the terms of every language.
 
     Terms count if at least ``least_documents`` documents of the language have them. One
-    vocabulary serves all languages, since its entries carry the language."""
+    vocabulary serves all languages, since its entries carry the language. It must fit into the
+    memory of one machine, as the vectorizer keeps it whole."""
 
-    def entry(term: Column) -> Column:
-        ascii_only = F.octet_length(term) == F.length(term)
-        lower = F.when(ascii_only, F.lower(term)).otherwise(F.translate(term, CAPITALS, CAPITALS.lower()))
-        return F.concat(lower, F.lit(MARK), "lang")
-
-    terms = F.filter(F.split("text", GAP), lambda term: term != "")
-    named = docs.select("lang", "source", F.transform(terms, entry).alias("terms"))
+    other_capitals = F.col("text").rlike(r"[[\p{IsUppercase}\p{Lt}]&&[^A-Z]]")
+    lower = F.when(other_capitals, F.translate("text", CAPITALS, CAPITALS.lower())).otherwise(F.lower("text"))
+    terms = F.transform(F.split(lower, GAP), lambda term: F.concat(term, F.lit(MARK), "lang"))
+    named = docs.select("lang", "source", terms.alias("terms"))
     # The vectorizer rejects an empty vocabulary, so one entry without a language is always there.
     filler = docs.sparkSession.range(least_documents).select(F.array(F.lit("")).alias("terms"))
     counter = CountVectorizer(inputCol="terms", outputCol="counts", minDF=least_documents, vocabSize=MOST_TERMS)
     model = counter.fit(named.select("terms").unionAll(filler))
-    entries = docs.sparkSession.createDataFrame(list(enumerate(model.vocabulary)), "index int, entry string")
-    entries = entries.where("entry <> ''").select(
+    model.write().save(f"{folder}/vocabulary")
+    entries = docs.sparkSession.read.parquet(f"{folder}/vocabulary/data").select(F.posexplode("vocabulary").alias("index", "entry"))
+    entries = entries.select(
         "index", F.substring_index("entry", MARK, 1).alias("term"),
         F.expr(f"substring(entry, instr(entry, '{MARK}') + 1)").alias("lang"),
-    )
+    ).where("term <> ''")  # split texts begin or end with an empty term
     vector = F.unwrap_udt("counts")
     used = model.transform(named).select("lang", "source", F.explode(F.arrays_zip(vector["indices"], vector["values"])).alias("c"))
     sums = used.groupBy("lang", "source", F.col("c.indices").alias("index")).agg(F.sum("c.values").cast("long").alias("n"))
-    return sums, entries
+    entries = stored(entries, f"{folder}/terms")
+    return stored(sums.join(entries.select("index"), "index", "left_semi"), f"{folder}/counts"), entries
 
 
 def frequency(n: Column | str, total: str, terms: str) -> Column:
@@ -76,8 +76,7 @@ def source_divergence(docs: DataFrame, folder: str, top_terms: int = TOP_TERMS)
     Null counts as empty text. Sources without any term are compared too; in a language without
     terms all values are 0. Tables are kept in the new folder ``folder``."""
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")])
-    sums, entries = term_counts(docs)
-    sums = stored(sums, f"{folder}/counts")
+    sums, entries = term_counts(docs, folder)
 
     kept = entries.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
     used = sums.groupBy("lang", "source").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("present"))
