@@ -14,7 +14,7 @@ from collections.abc import Iterator
 from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metaforge.llm.storage import stored
@@ -62,16 +62,16 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
     least = F.explode(F.array(F.length("word"), F.length("word") - 1)).alias("least")
     filed = vocabulary.select("word", "n", least).where("least > 0").withColumn("half", F.expr("least div 2"))
     ends = F.array(
-        F.struct(F.lit(False).alias("back"), F.expr("left(word, half)").alias("part"), F.col("word").alias("read")),
-        F.struct(F.lit(True).alias("back"), F.expr("right(word, least - half)").alias("part"), F.reverse("word").alias("read")),
+        F.struct(F.lit(False).alias("back"), F.expr("left(word, half)").alias("part"), F.expr("substring(word, half + 1)").alias("rest")),
+        F.struct(F.lit(True).alias("back"), F.expr("right(word, least - half)").alias("part"), F.expr("reverse(left(word, length(word) - least + half))").alias("rest")),
     )
     filed = filed.select("n", "least", F.inline(ends))
     block = ["least", "back", "part"]
 
-    def found(words: list[str], counts: list[int], least: int, back: bool) -> dict[str, list]:
+    def found(rests: list[str], counts: list[int], least: int, back: bool, part: str) -> dict[str, list]:
         best: dict[str, list] = {}
-        for pair in near_pairs(words):
-            sides = [words[i][::-1] if back else words[i] for i in pair]
+        for pair in near_pairs(rests):
+            sides = [rests[i][::-1] + part if back else part + rests[i] for i in pair]
             if min(map(len, sides)) != least or (back and sides[0][: least // 2] == sides[1][: least // 2]):
                 continue  # this pair is found in another block
             for word, other, at in zip(sides, sides[::-1], pair[::-1]):
@@ -82,49 +82,54 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
         return best
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, words, counts = None, [], []
+        schema = pa.schema([("word", pa.string()), ("near", pa.int64()), ("best_n", pa.int64()), ("best", pa.string())])
+        now, rests, counts, rows = None, [], [], []
 
-        def done() -> pa.RecordBatch:
-            rows = [(word, *best) for word, best in (found(words, counts, *now[:2]) if now else {}).items()]
-            return pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], schema)
+        def result() -> pa.RecordBatch:
+            columns = zip(*rows) if rows else [[]] * len(schema)
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-        names = [column.split()[0] for column in NEAR.split(", ")]
-        schema = pa.schema([("word", pa.string()), ("near", pa.int64()), ("best_n", pa.int64()), ("best", pa.string())])
         for batch in batches:
-            for *key, word, n in zip(*(batch[c].to_pylist() for c in (*block, "read", "n"))):
+            for *key, rest, n in zip(*(batch[c].to_pylist() for c in (*block, "rest", "n"))):
                 if key != now:
-                    yield done()
-                    now, words, counts = key, [], []
-                words.append(word)
+                    if len(rests) > 1:
+                        rows += [(word, *best) for word, best in found(rests, counts, *now).items()]
+                    now, rests, counts = key, [], []
+                rests.append(rest)
                 counts.append(n)
-        yield done()
+            yield result()
+            rows = []
+        if len(rests) > 1:
+            rows = [(word, *best) for word, best in found(rests, counts, *now).items()]
+            yield result()
 
-    sorted_blocks = filed.repartition(*block).sortWithinPartitions(*block, "read")
+    sorted_blocks = filed.repartition(*block).sortWithinPartitions(*block, "rest")
     first = F.min_by(F.struct("best", "best_n"), F.struct(-F.col("best_n"), "best"))
     near = sorted_blocks.mapInArrow(compare, NEAR).groupBy("word").agg(F.sum("near").alias("n_near"), first.alias("first"))
     return near.select("word", "n_near", "first.best", "first.best_n")
 
 
-def word_counts(docs: DataFrame, least_length: int, least_count: int) -> DataFrame:
-    """How often each word occurs in the texts of ``docs``; only A-Z are lower-cased."""
-
-    def lower(word: Column) -> Column:
-        ascii_only = F.octet_length(word) == F.length(word)
-        return F.when(ascii_only, F.lower(word)).otherwise(F.translate(word, CAPITALS, CAPITALS.lower()))
+def words_of(docs: DataFrame, least_length: int = 1) -> DataFrame:
+    """Every word in the texts of ``docs`` as a row of its own, ``word`` in place of ``text``.
 
-    words = docs.select(F.explode(F.split("text", GAP)).alias("word")).where(F.length("word") >= least_length)
-    return words.groupBy(lower(F.col("word")).alias("word")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_count)
+    Only A-Z are lower-cased, and shorter words are left out. Null texts have no words."""
+    kept = [c for c in docs.columns if c not in ("text", "word")]
+    words = docs.select(*kept, F.explode(F.split("text", GAP)).alias("word")).where(F.length("word") >= least_length)
+    ascii_only = F.octet_length("word") == F.length("word")
+    lower = F.when(ascii_only, F.lower("word")).otherwise(F.translate("word", CAPITALS, CAPITALS.lower()))
+    return words.withColumn("word", lower)
 
 
-def spelling_variants(docs: DataFrame, folder: str, least_length: int = 5, least_count: int = 3, lead: int = 2) -> DataFrame:
-    """Every word of ``docs`` (text) with at least ``least_length`` letters and ``least_count``
-    occurrences, and the word that it is likely a variant of.
+def spelling_variants(words: DataFrame, folder: str, least_length: int = 5, least_count: int = 3, lead: int = 2) -> DataFrame:
+    """The distinct words among the rows of ``words`` (word), if they have at least
+    ``least_length`` letters and ``least_count`` rows, and what each is likely a variant of.
 
     ``form`` is the most frequent word one edit away, if it is ``lead`` times as frequent, and
     ``form_n`` its count; ``root`` is where following the forms ends, the word itself without
-    one. ``n_near`` counts all words one edit away. Null texts have no words. Tables are kept
-    in the new folder ``folder``."""
-    vocabulary = stored(word_counts(docs, least_length, least_count), f"{folder}/words")
+    one. ``n_near`` counts all words one edit away. Null words don't count. Tables are kept in
+    the new folder ``folder``."""
+    counted = words.where(F.length("word") >= least_length).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    vocabulary = stored(counted.where(F.col("n") >= least_count), f"{folder}/words")
     found = vocabulary.join(near_words(vocabulary), "word", "left")
     leads = F.col("best_n") >= lead * F.col("n")
     found = stored(
