@@ -84,8 +84,23 @@ class Automaton:
 
     def score(self, text: str) -> float:
         """Mean log-likelihood of a string's characters and its end."""
-        state, total, unseen = 0, 0.0, math.log(UNSEEN)
-        for character in text:
-            total += self.logs[state].get(character, unseen)
-            state = self.next[state].get(character, 0)
-        return (total + self.logs[state].get("", unseen)) / (len(text) + 1)
+        return self.scores(text, [0])[0]
+
+    def scores(self, text: str, starts: list[int]) -> list[float]:
+        """The score of the text from each start to its end.
+
+        Ways through the automaton soon meet, and are followed on only once. So the cost grows
+        with the text's length, not with its square, however many starts there are."""
+        unseen, end, known = math.log(UNSEEN), len(text), {}
+        for start in sorted(starts, reverse=True):
+            at, state, way = start, 0, []
+            while at < end and (at, state) not in known:
+                character = text[at]
+                way.append((at, state, self.logs[state].get(character, unseen)))
+                at, state = at + 1, self.next[state].get(character, 0)
+            total = known[at, state] if at < end else self.logs[state].get("", unseen)
+            for at, state, log in reversed(way):
+                total += log
+                known[at, state] = total
+            known[start] = total / (end - start + 1)
+        return [known[start] for start in starts]

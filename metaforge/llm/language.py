@@ -33,17 +33,21 @@ UNKNOWN = "und"
 def letters(text: str) -> bytes:
     """The words of a text in lower case between spaces, without digits and marks."""
     words = NO_LETTERS.sub(" ", text.lower()).strip()
-    return f" {words} ".encode("utf-8", "replace") if words else b""
+    # Signs such as fractions pass for letters in the pattern.
+    return f" {words} ".encode("utf-8", "replace") if any(map(str.isalpha, words)) else b""
 
 
 def fit_languages(docs: DataFrame) -> dict[str, bytes]:
     """A dictionary for each language of the labelled rows of ``docs`` (text, lang).
 
     It holds words of SAMPLE_TEXTS texts, those with the smallest hash, SAMPLE_BYTES from
-    each: a fixed size however many rows there are. Texts that begin alike count once, so
-    that copies don't fill the sample. Rows without text or lang are ignored.
+    each: a fixed size however many rows there are. They may come from anywhere in a text;
+    where depends on how it begins. Samples that are equal count once, so that copies don't
+    fill the model. Rows without text or lang are ignored.
     """
-    start = F.substring("text", 1, 4 * SAMPLE_BYTES)
+    room = F.greatest(F.length("text") - 4 * SAMPLE_BYTES, F.lit(0)) + 1
+    at = F.pmod(F.xxhash64(F.substring("text", 1, SAMPLE_BYTES)), room).cast("int") + 1
+    start = F.substring("text", at, F.lit(4 * SAMPLE_BYTES))
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.select("lang", start.alias("start"), F.xxhash64(start).alias("hash"))
     order = Window.partitionBy("lang").orderBy("hash")

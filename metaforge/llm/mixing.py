@@ -102,7 +102,7 @@ def mix_sources(
     goals = apportion(goals.select("*", key).withColumn("_seats", blocks), [], ["_source"], "target", "_seats")
     goals = goals.select("_source", "source_size", "target", F.col("quota").alias("_seats"))
     cells = docs.groupBy(key, shard).agg(F.sum("size").alias("_words")).join(goals, "_source")
-    cells = apportion(cells, ["_source"], ["_shard"], "_words", "_seats").drop("_seats")
+    cells = apportion(cells, ["_source"], ["_shard"], "_words", "_seats").drop("_seats").withColumnRenamed("quota", "_quota")
 
     cell = Window.partitionBy("_source", "_shard")
     order = cell.orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
@@ -110,7 +110,7 @@ def mix_sources(
     df = docs.select("*", key, shard).withColumn("_from", before).join(cells, ["_source", "_shard"])
 
     there = F.greatest(F.ceil(F.col("_words") / block_words), F.lit(1))
-    quota = F.least("quota", most * there)
+    quota = F.least("_quota", most * there)
     start = F.pmod(F.xxhash64("_source", "_shard", F.lit(seed)), there)
     df = df.withColumns({"passes": F.floor(quota / there).cast("int"), "_start": start, "_there": there})
     end = F.col("_start") + quota % F.col("_there")

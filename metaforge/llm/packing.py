@@ -10,6 +10,7 @@ window more.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame
 
 from metaforge.llm.tokens import encoder
 
+SPARE = 0.004
+
 PIECES = """doc_id {}, start long, length long, ids binary, doc_tokens long,
     sequence_id long, offset long, sequence_length long"""
 
@@ -57,8 +60,10 @@ def balanced_windows(lengths: list[int], windows: int) -> list[list[int]]:
 
 
 def fitting_windows(lengths: list[int], capacity: int) -> list[list[int]]:
-    """As few balanced windows as the method fits within ``capacity``."""
-    windows = -(-sum(lengths) // capacity)
+    """About as few balanced windows as the method fits within ``capacity``.
+
+    Windows filled to more than SPARE short of it hardly ever fit, so none are tried."""
+    windows = math.ceil(sum(lengths) * (1 + SPARE) / capacity)
     while True:
         found = balanced_windows(lengths, windows)
         if all(sum(lengths[item] for item in window) <= capacity for window in found):

@@ -39,8 +39,8 @@ GIVEN, PIECE, DIGIT = re.compile("[^=]+"), re.compile("[A-Za-z0-9]+"), re.compil
 #: Kinds of the examples of ordinary strings.
 WORDS, NUMBERED = 3, 4
 
-#: Examples of each kind that an automaton is inferred from, and their least and longest length.
-EXAMPLES, LEAST_LENGTH, EXAMPLE_LENGTH = 300, 6, 100
+#: Examples of each kind that an automaton is inferred from, and their least length.
+EXAMPLES, LEAST_LENGTH = 300, 6
 
 #: By how much a candidate's mean log-likelihood must exceed that under ordinary strings.
 LEAST_GAIN = 1.0
@@ -70,19 +70,14 @@ def gaps(text: str, spans: list[tuple[int, int, int, str]]) -> Iterator[tuple[in
 
 
 def parts(string: str) -> set[tuple[int, int]]:
-    """Where a value may lie in a string: all of it, between two marks, or after a mark.
-
-    What follows a mark other than ``=`` counts up to EXAMPLE_LENGTH characters.
-    """
+    """Where a value may lie in a string: all of it, between two marks, or after a mark."""
     if string.isalnum():
         return {(0, len(string))}
     found = {(0, len(string))}
     for given in GIVEN.finditer(string):
         found.add(given.span())
         for piece in PIECE.finditer(string, *given.span()):
-            found.add(piece.span())
-            if given.end() - piece.start() <= EXAMPLE_LENGTH:
-                found.add((piece.start(), given.end()))
+            found |= {piece.span(), (piece.start(), given.end())}
     bare = set()
     for start, end in found:
         value = string[start:end]
@@ -107,7 +102,7 @@ def examples(docs: DataFrame) -> dict[int, list[str]]:
                     others.update(string.findall(text or "", *gap))
             for value in others:
                 values[NUMBERED if DIGIT.search(value) else WORDS].add(value.strip(".=-"))
-            fitting = {k: (v for v in found if LEAST_LENGTH <= len(v) <= EXAMPLE_LENGTH) for k, found in values.items()}
+            fitting = {k: (v for v in found if len(v) >= LEAST_LENGTH) for k, found in values.items()}
             rows = [(kind, value) for kind, found in fitting.items() for value in nsmallest(EXAMPLES, found, order)]
             kinds, found = pa.array([k for k, _ in rows], pa.int32()), pa.array([v for _, v in rows], pa.string())
             yield pa.RecordBatch.from_arrays([kinds, found], ["kind", "value"])
@@ -133,18 +128,32 @@ class Formats:
             self.formats.append((automaton, least, min(map(len, values))))
         self.shortest = min((shortest for *_, shortest in self.formats), default=None)
 
-    def gain(self, value: str) -> float:
-        """By how much a credential format explains the whole value better, or 0 if none fits."""
-        scores = ((automaton.score(value), least) for automaton, least, shortest in self.formats if len(value) >= shortest)
-        fitting = [score for score, least in scores if score >= least]
-        if not fitting:
-            return 0.0
-        gain = max(fitting) - max((automaton.score(value) for automaton in self.ordinary), default=math.log(UNSEEN))
-        return gain * (len(value) + 1) if gain >= LEAST_GAIN else 0.0
+    def gains(self, string: str, starts: list[int]) -> list[float]:
+        """By how much a credential format explains the string from each start on better than
+        ordinary text does, or 0 if none fits."""
+        best = [-math.inf] * len(starts)
+        for automaton, least, shortest in self.formats:
+            for i, score in enumerate(automaton.scores(string, starts)):
+                if score >= least and len(string) - starts[i] >= shortest:
+                    best[i] = max(best[i], score)
+        fitting = [i for i, score in enumerate(best) if score > -math.inf]
+        ordinary = [automaton.scores(string, [starts[i] for i in fitting]) for automaton in self.ordinary if fitting]
+        gains = [0.0] * len(starts)
+        for i, *others in zip(fitting, *ordinary):
+            gain = best[i] - max(others, default=math.log(UNSEEN))
+            gains[i] = gain * (len(string) - starts[i] + 1) if gain >= LEAST_GAIN else 0.0
+        return gains
 
     def values(self, string: str) -> list[tuple[int, int]]:
         """Where credentials lie in a string; of parts that overlap, the one with the largest gain."""
-        gains = [(self.gain(string[start:end]), start, end) for start, end in parts(string) if end - start >= self.shortest]
+        starts_by_end, gains = defaultdict(list), []
+        for start, end in parts(string):
+            if end - start >= self.shortest:
+                starts_by_end[end].append(start)
+        for end, starts in starts_by_end.items():
+            first = min(starts)
+            found_gains = self.gains(string[first:end], [start - first for start in starts])
+            gains += [(gain, start, end) for gain, start in zip(found_gains, starts)]
         found: list[tuple[int, int]] = []
         for _, start, end in sorted((g for g in gains if g[0] > 0), key=lambda g: (-g[0], g[1])):
             if all(end <= s or e <= start for s, e in found):

@@ -15,13 +15,16 @@ import os
 import re
 from array import array
 
-#: Words whose ids a worker keeps at most (about 320 MB). Half of them are those met last.
-MEMO_WORDS = 1_600_000
+#: Words whose ids a worker keeps at most (about 200 MB). Half of them are those met last.
+MEMO_WORDS = 1_000_000
 
 #: White space beyond ASCII, and characters that only some libraries take for white space.
 ODD_SPACE = re.compile("[\x1c-\x1f\x85\xa0 ᠎ -​ -  ⁠　﻿]")
 #: Words that are one unit to every tokenizer read here: letters, also with one space before.
 PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: Where none of these is in a text, words can be cut at each space and line end: a tokenizer
+#: may take longer white space together, and a null character marks the cuts.
+UNCUT = ("  ", " \n", "\n ", "\n\n\n", "\t", "\r", "\v", "\f", "\0")
 SPACED_WORD = re.compile(r"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
 
 
@@ -44,7 +47,7 @@ def changes(spec: dict) -> set[str]:
     return {step["type"] for step in steps.get("normalizers", [steps])}
 
 
-class Encoder:
+class Encoder(dict):
     """Encodes texts as little-endian unsigned 32-bit ids, without added special tokens.
 
     A ``.json`` path is read by the ``tokenizers`` library, a ``.model`` path by
@@ -52,7 +55,7 @@ class Encoder:
     """
 
     def __init__(self, path: str):
-        self.recent: dict[str, bytes] = {}
+        super().__init__()  # words met lately, with their ids
         self.older: dict[str, bytes] = {}
         self.by_word = self.spaceless = self.caseless = self.plain = False
         if path.endswith(".model"):
@@ -82,47 +85,48 @@ class Encoder:
             self.byte_letters = {
                 ord(c): in_bytes.pre_tokenize_str(c.lower() if self.caseless else c)[0][0] for c in letters
             }
-            self.marks = {mark: self._whole([mark])[0] for mark in ("", ".", ",")}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [array("I", ids).tobytes() for ids in self._encode(texts)]
-
-    def _words(self, words: list[str]) -> list[tuple[str, bytes]]:
-        """Words with their ids; plain ones get them straight from the tokenizer's merge model."""
-        if not self.plain:
-            return list(zip(words, self._whole(words)))
-        found, rest = [], []
-        tokenize, marks, space = self.model.tokenize, self.marks, self.byte_letters[ord(" ")]
-        for word in words:
-            mark = word[-1] if word[-1] in ".," else ""
-            letters = word[word[0] == " " : len(word) - len(mark)]
-            if letters.isascii() and letters.isalpha() and (not self.caseless or letters.islower()):
-                unit = space + letters if word[0] == " " else letters
-            elif PLAIN_WORD.fullmatch(word):
-                unit = word[: len(word) - len(mark)].translate(self.byte_letters)
+            self.marks = {mark: self._whole(mark) for mark in ("", ".", ",")}
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self._encode([text])[0]).tobytes()
+
+    def _ids(self, word: str) -> bytes:
+        """The ids of a word; a plain one gets them straight from the tokenizer's merge model."""
+        if self.plain and (parts := PLAIN_WORD.fullmatch(word)):
+            letters, mark = parts.groups()
+            if letters.isascii() and letters.islower():
+                unit = self.byte_letters[32] + letters[1:] if letters[0] == " " else letters
             else:
-                rest.append(word)
-                continue
-            found.append((word, array("I", [token.id for token in tokenize(unit)]).tobytes() + marks[mark]))
-        return found + list(zip(rest, self._whole(rest)))
+                unit = letters.translate(self.byte_letters)
+            return array("I", [token.id for token in self.model.tokenize(unit)]).tobytes() + self.marks[mark]
+        return self._whole(word) if word else b""
+
+    def __missing__(self, word: str) -> bytes:
+        """The ids of a word not met lately, which are remembered from now on."""
+        if len(self) >= MEMO_WORDS // 2:
+            self.older = dict(self)
+            self.clear()
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._ids(word)
+        self[word] = ids
+        return ids
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; a null text has none."""
         if not text:
             return b""
         if not self.by_word or ODD_SPACE.search(text):
-            return self._whole([text])[0]
+            return self._whole(text)
         if self.caseless and text.isascii():
             text = text.lower()
-        words = text.split() if self.spaceless else SPACED_WORD.findall(text)
-        if new := set(words).difference(self.recent):
-            if len(self.recent) + len(new) > MEMO_WORDS // 2:
-                self.older, self.recent = self.recent, {}
-                new = set(words)
-            known = {word for word in new if word in self.older}
-            self.recent.update((word, self.older[word]) for word in known)
-            self.recent.update(self._words([*new.difference(known)]))
-        return b"".join(map(self.recent.__getitem__, words))
+        if self.spaceless:
+            words = text.split()
+        elif text.endswith("\n\n") or any(map(text.__contains__, UNCUT)):
+            words = SPACED_WORD.findall(text)
+        else:
+            words = text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+        return b"".join(map(self.__getitem__, words))
 
 
 @functools.lru_cache(maxsize=2)
