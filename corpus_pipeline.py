@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metaforge.llm.exact_duplicates import exact_duplicates, text_digest
-from metaforge.llm.language import fit_languages, identify_languages
+from metaforge.llm.language import fit_languages, language
 from metaforge.llm.mixing import mix_sources, mixed_texts
 from metaforge.llm.near_duplicates import near_duplicate_classes
 from metaforge.llm.packing import pack
@@ -20,13 +20,15 @@ from metaforge.sources.tables import read_table, run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is told from their text by a clear margin."""
-    found = identify_languages(docs, fit_languages(docs))
-    return found.where("accepted").select(*docs.columns)
+    """Documents whose language is told from their text by a clear margin.
+
+    Null texts and texts without letters go, as do all where no row has a language."""
+    found = docs.withColumn("_language", language("text", fit_languages(docs)))
+    return found.where("_language.accepted").drop("_language")
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each text: that with the smallest doc_id."""
+    """One row for each text: that with the smallest doc_id. Null counts as empty text."""
     found = exact_duplicates(docs, run_dir(spark, "distinct_texts")).where("kept")
     kept = found.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_kept")).distinct()
     keyed = docs.withColumn("_digest", text_digest("text"))
@@ -35,16 +37,20 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, and all others."""
+    """One document of each group of near-duplicates, and all others, also those without words."""
     classes = near_duplicate_classes(docs, run_dir(spark, "near_classes"))
     dropped = classes.where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """As many words as before, shared out to the sources by weight; a text comes twice at most."""
-    mixed = mixed_texts(mix_sources(docs, weights=(3, 1, 2), share=1.0, most=2))
-    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """As many words as before, shared out to the sources by weight; a text comes twice at most.
+
+    Texts without words go; a null source is a source of its own. Other columns are kept."""
+    whole = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("_document"))
+    mixed = mixed_texts(mix_sources(whole, weights=(3, 1, 2), share=1.0, most=2))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return mixed.select(*[changed.get(c, F.col("_document")[c]).alias(c) for c in docs.columns])
 
 
 def training_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
