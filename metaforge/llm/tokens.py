@@ -15,8 +15,8 @@ import os
 import re
 from array import array
 
-#: Words whose ids a worker keeps at most (about 200 MB). Half of them are those met last.
-MEMO_WORDS = 1_000_000
+#: Words whose ids a worker keeps at most (about 100 MB). Half of them are those met last.
+MEMO_WORDS = 500_000
 
 #: White space beyond ASCII, and characters that only some libraries take for white space.
 ODD_SPACE = re.compile("[\x1c-\x1f\x85\xa0 ᠎ -​ -  ⁠　﻿]")
