@@ -1,8 +1,8 @@
 """Approximate aggregates for dashboards over very large document sets.
 
-Distinct players per month use HyperLogLog++ sketches (``approx_count_distinct``),
-whose registers are merged map-side, so the shuffle carries one small sketch per
-month and partition instead of every (month, player) pair. Months whose estimate
+Distinct players per month use HyperLogLog sketches, which are merged map-side, so the
+shuffle carries one small sketch per month and partition instead of every (month, player)
+pair. Months whose estimate
 is small are recounted exactly; those months are small by definition, so the exact
 pass is cheap and the published figure is exact below the threshold.
 """
@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 from metaforge.sources.tables import written
 
 EXACT_BELOW = 1_000
-RELATIVE_ERROR = 0.004
+#: A sketch has two to this power registers, which makes its typical error 0.4 %.
+SKETCH_BITS, RELATIVE_ERROR = 16, 0.004
 
 
 def distinct_per_group(
-    rows: DataFrame, group: str, value: str, exact_below: int = EXACT_BELOW, rsd: float = RELATIVE_ERROR
+    rows: DataFrame, group: str, value: str, exact_below: int = EXACT_BELOW
 ) -> DataFrame:
     """``(group, n)`` with ``n`` the distinct ``value`` count: a sketch estimate, exact
     wherever the estimate falls below ``exact_below`` plus a safety margin."""
-    approx = rows.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("est"))
-    margin = int(exact_below * (1 + 6 * rsd)) + 1
+    approx = rows.groupBy(group).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS)).alias("est"))
+    margin = int(exact_below * (1 + 6 * RELATIVE_ERROR)) + 1
     small = written(approx.where(F.col("est") < margin).select(group), "small_groups")
     exact = (
         rows.join(small, group, "left_semi")
