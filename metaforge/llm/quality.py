@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from metaforge.llm.mixing import WORD
 
-#: Hash buckets of the n-gram models.
-BUCKETS = 16_384
+#: Hash buckets of the n-gram models: at least so many, and so many times the cube root of the
+#: corpus in bytes. They grow with the corpus, yet for 100 TB they take only 12 MB.
+LEAST_BUCKETS, BUCKETS_PER_ROOT = 16_384, 32
 
 #: Trusted documents that the target model is fitted on at most, those with the smallest hash.
 TRUSTED_SAMPLE = 20_000
@@ -37,14 +38,20 @@ def word_hashes(text: str) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def gram_buckets(hashes: Column) -> Column:
-    """The bucket of every word and every pair of neighbouring words."""
+def bucket_count(n_bytes: int) -> int:
+    """How many hash buckets the n-gram models of a corpus of this size have."""
+    return max(LEAST_BUCKETS, int(BUCKETS_PER_ROOT * n_bytes ** (1 / 3)))
 
-    def buckets(words: Column) -> Column:
-        pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
-        return F.transform(F.concat(words, pairs), lambda gram: F.pmod(gram, F.lit(BUCKETS)).cast("int"))
 
-    return let(hashes, buckets)
+def gram_buckets(hashes: Column, buckets: int) -> Column:
+    """Which of so many ``buckets`` every word and every pair of neighbouring words is in."""
+
+    def placed(words: Column) -> Column:
+        firsts = F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0)))
+        pairs = F.zip_with(firsts, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
+        return F.transform(F.concat(words, pairs), lambda gram: F.pmod(gram, F.lit(buckets)).cast("int"))
+
+    return let(hashes, placed)
 
 
 def repeated_words(hashes: Column) -> Column:
@@ -84,15 +91,16 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     one virtual n-gram a bucket on average, spread like the raw corpus. Without trusted
     documents all ratios are 0.
     """
+    buckets = bucket_count(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     sample = trusted.where("doc_id is not null").select("doc_id").distinct()
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_SAMPLE).withColumn("_trusted", F.lit(1))
     grams = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
-    grams = grams.select("_trusted", F.explode(gram_buckets(word_hashes("text"))).alias("bucket"))
+    grams = grams.select("_trusted", F.explode(gram_buckets(word_hashes("text"), buckets)).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count(F.lit(1)), F.count("_trusted")).collect()
     raw, target = sum(row[1] for row in counts), sum(row[2] for row in counts)
-    ratios = [0.0] * BUCKETS
+    ratios = [0.0] * buckets
     for bucket, n, n_trusted in counts if target else []:
-        ratios[bucket] = math.log((n_trusted * raw / n + BUCKETS) / (target + BUCKETS))
+        ratios[bucket] = math.log((n_trusted * raw / n + buckets) / (target + buckets))
     return ratios
 
 
@@ -116,7 +124,7 @@ def quality_measures(docs: DataFrame, ratios: list[float], least_ratio: float =
             "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))).cast("long"),
             "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
             "n_repeat_words": repeated_words(F.col("_hashes")),
-            "log_ratio": F.when(F.size("_hashes") > 0, let(gram_buckets(F.col("_hashes")), rated)),
+            "log_ratio": F.when(F.size("_hashes") > 0, let(gram_buckets(F.col("_hashes"), len(ratios)), rated)),
         }
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
