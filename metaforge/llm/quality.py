@@ -43,15 +43,19 @@ def bucket_count(n_bytes: int) -> int:
     return max(LEAST_BUCKETS, int(BUCKETS_PER_ROOT * n_bytes ** (1 / 3)))
 
 
-def gram_buckets(hashes: Column, buckets: int) -> Column:
-    """Which of so many ``buckets`` every word and every pair of neighbouring words is in."""
+def grams(hashes: Column) -> Column:
+    """The hashes of every word and every pair of neighbouring words."""
 
-    def placed(words: Column) -> Column:
+    def all_grams(words: Column) -> Column:
         firsts = F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0)))
         pairs = F.zip_with(firsts, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
-        return F.transform(F.concat(words, pairs), lambda gram: F.pmod(gram, F.lit(buckets)).cast("int"))
+        return F.concat(words, pairs)
 
-    return let(hashes, placed)
+    return let(hashes, all_grams)
+
+
+def bucket(gram: Column, buckets: int) -> Column:
+    return F.pmod(gram, F.lit(buckets)).cast("int")
 
 
 def repeated_words(hashes: Column) -> Column:
@@ -94,13 +98,13 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     buckets = bucket_count(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     sample = trusted.where("doc_id is not null").select("doc_id").distinct()
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_SAMPLE).withColumn("_trusted", F.lit(1))
-    grams = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
-    grams = grams.select("_trusted", F.explode(gram_buckets(word_hashes("text"), buckets)).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(F.count(F.lit(1)), F.count("_trusted")).collect()
+    found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
+    found = found.select("_trusted", F.explode(grams(word_hashes("text"))).alias("gram"))
+    counts = found.groupBy(bucket(F.col("gram"), buckets)).agg(F.count(F.lit(1)), F.count("_trusted")).collect()
     raw, target = sum(row[1] for row in counts), sum(row[2] for row in counts)
     ratios = [0.0] * buckets
-    for bucket, n, n_trusted in counts if target else []:
-        ratios[bucket] = math.log((n_trusted * raw / n + buckets) / (target + buckets))
+    for at, n, n_trusted in counts if target else []:
+        ratios[at] = math.log((n_trusted * raw / n + buckets) / (target + buckets))
     return ratios
 
 
@@ -116,7 +120,8 @@ def quality_measures(docs: DataFrame, ratios: list[float], least_ratio: float =
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     table = F.split(F.lit(",".join(f"{ratio:.6g}" for ratio in ratios)), ",").cast("array<double>")
-    rated = lambda grams: F.aggregate(grams, F.lit(0.0), lambda total, gram: total + F.get(table, gram)) / F.size(grams)
+    ratio = lambda gram: F.get(table, bucket(gram, len(ratios)))
+    rated = lambda found: F.aggregate(found, F.lit(0.0), lambda total, gram: total + ratio(gram)) / F.size(found)
     df = docs.drop(*added).withColumn("_hashes", word_hashes("text")).withColumns(
         {
             "n_words": F.size("_hashes").cast("long"),
@@ -124,7 +129,7 @@ def quality_measures(docs: DataFrame, ratios: list[float], least_ratio: float =
             "n_symbols": (F.length(text) - F.length(F.regexp_replace(text, r"[#*$%&|<>]+", ""))).cast("long"),
             "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
             "n_repeat_words": repeated_words(F.col("_hashes")),
-            "log_ratio": F.when(F.size("_hashes") > 0, let(gram_buckets(F.col("_hashes"), len(ratios)), rated)),
+            "log_ratio": F.when(F.size("_hashes") > 0, let(grams(F.col("_hashes")), rated)),
         }
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
