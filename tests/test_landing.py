@@ -4,7 +4,8 @@ import json
 
 import pytest
 from metaforge.plans.storage import document_quarantine
-from metaforge.sources.files import write_json_documents
+from metaforge.sources.documents import current_documents
+from metaforge.sources.files import read_json_documents, write_json_documents
 from metaforge.sources.landing import inspect_files, land_documents, scan_documents, scan_files
 from metaforge.sources.tables import read_table
 from pyspark.sql import functions as F
@@ -108,3 +109,17 @@ def test_each_json_file_is_landed_or_quarantined(spark, data_root, folder):
         paths += [r.path for r in quarantined.where(F.col("source") == name).collect()]
         assert sorted(paths) == sorted(r.path for r in stored.select("path").collect())
     assert {r.reason for r in quarantined.collect()} <= {"empty", "undecodable", "malformed", "not_object"}
+
+
+def test_documents_are_written_compressed_and_unshuffled(spark, sf_small, tmp_path):
+    """Also where Spark would not send the list of stale copies to every task by itself."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = current_documents(read_table(spark, sf_small, "tourney_docs"))
+        assert "SortMergeJoin" not in docs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    write_json_documents(docs.drop("file_path", "landed_at"), f"{tmp_path}/documents")
+    assert {f.suffix for f in (tmp_path / "documents").glob("part-*")} == {".gz"}
+    assert read_json_documents(spark, f"{tmp_path}/documents").count() == docs.count()
