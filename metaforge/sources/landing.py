@@ -121,10 +121,11 @@ def scan_documents(spark: SparkSession, folder: str, lines: bool = False) -> tup
     """The UTF-8 ``.json`` files of a folder: documents, and the records that are none.
 
     A file holds one document, or with ``lines`` one on each line, which is how this
-    library writes them. Both tables keep the file's ``path``; the second has the ``record``
+    library writes them, compressed. Both tables keep the file's ``path``; the second has the ``record``
     and the ``reason``. Every record is in one of them. Blank lines are no records. Files in
     other encodings need :func:`scan_files`."""
-    read = spark.read.option("pathGlobFilter", "*.json").text(folder, wholetext=not lines)
+    names = "{*.json,*.json.gz}" if lines else "*.json"
+    read = spark.read.option("pathGlobFilter", names).text(folder, wholetext=not lines)
     records = read.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("record"))
     if lines:
         records = records.where(F.col("record").rlike(r"[^ \t\r]"))
