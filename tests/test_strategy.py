@@ -55,6 +55,18 @@ def test_ratings_explain_every_players_wins(spark):
     assert ratings.player_ratings(spark.createDataFrame([], MATCHES)).isEmpty()
 
 
+def test_ratings_do_not_depend_on_how_players_are_dealt_out(spark, monkeypatch):
+    """Players made up for the test, in one block and in several."""
+    games = [(f"p{i % 11}", f"p{i * i % 13}", f"p{i % 11}" if i % 3 else f"p{i * i % 13}") for i in range(90)]
+    rated = lambda: {r.player_id: r for r in ratings.player_ratings(spark.createDataFrame(games, MATCHES)).collect()}
+    whole = rated()
+    monkeypatch.setattr(ratings, "PAIRS_PER_CELL", 12)
+    dealt = rated()
+    assert whole.keys() == dealt.keys() and len(whole) == 13
+    for k, r in whole.items():
+        assert (r.wins, r.losses) == (dealt[k].wins, dealt[k].losses) and r.rating == pytest.approx(dealt[k].rating, abs=1e-3)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_each_source_entry_of_a_load_is_accounted_for(spark, data_root, folder):
     data_dir = str(data_root / folder)
