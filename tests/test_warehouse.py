@@ -44,3 +44,18 @@ def test_the_report_counts_the_stored_rows(spark, sf_small):
     rows = {r.table_name: r.n_rows for r in warehouse.warehouse_reload(spark, sf_small).collect()}
     place = warehouse.warehouse_place(spark)
     assert rows == {name: spark.read.parquet(f"{place}/{name}").count() for name in warehouse.TABLES}
+
+
+def test_matches_and_their_sides_have_gapless_ids(spark, sf_small, tmp_path):
+    tables = warehouse.reload_warehouse(spark, sf_small, f"{tmp_path}/warehouse")
+    for name, column in (("match", "match_id"), ("deck_match", "id")):
+        ids = sorted(r[0] for r in tables[name].select(column).collect())
+        assert ids == list(range(1, len(ids) + 1))
+    won = tables["match_winners_losers"].join(tables["match"], "match_id")
+    assert won.where("winner_id = match_winner and looser_id in (player1_id, player2_id)").count() == tables["match_winners_losers"].count()
+
+
+def test_the_disk_never_holds_a_published_table_twice(spark, tmp_path):
+    built = warehouse.write_table(spark.range(3), f"{tmp_path}/run/a")
+    placed = warehouse.publish({"a": built}, f"{tmp_path}/run", f"{tmp_path}/warehouse")
+    assert placed["a"].count() == 3 and not (tmp_path / "run" / "a").exists()
