@@ -4,7 +4,7 @@ on all of them.
 Facts are kept per landed document, each batch under ``<state>/<fact>/batch=<n>``,
 so a retried batch overwrites exactly its own folder (idempotent) and a superseded
 copy of a tournament can be dropped later without rewriting anything: every
-recompute first chooses the current version of each id from the ``keys`` log.
+recompute first chooses the current version of each id.
 
 What depends on all documents is recomputed from the facts on every refresh: the
 final-stage flags (a newly seen card can clear an older card's flag), the deck
@@ -16,15 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metaforge.functions.text import clean_url, non_empty, scrub
+from metaforge.functions.text import non_empty
 from metaforge.operators import cards as C
 from metaforge.operators import matchups as M
 from metaforge.operators import normalize as N
+from metaforge.sources.documents import current_documents
 from metaforge.sources.tables import written
 
-FACTS = ["entries", "matches", "card_lines", "keys"]
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -32,27 +30,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def document_facts(docs: DataFrame) -> dict[str, DataFrame]:
-    """Per-document facts of a batch of landed rows (all ids, empty ones included)."""
+    """Facts of a batch of landed rows (all ids, empty ones included): the decks, cards and
+    matches of each document in one row, so that they are found together later."""
     keys = docs.select(F.coalesce("id", F.lit("")).alias("id"), "landed_at", "file_path")
-    keyed = docs.where(non_empty("id"))
-    entries = N.entries(keyed, "player_id", "names").where(f"{N.IDENTIFIED} and size(names) > 0").select(
-        "file_path", "landed_at", "pos", "player_id", "tournament_id",
-        F.array_join(F.array_sort("names"), ", ").alias("deck_comp"),
-    )
-    matches = N.match_rows(keyed)
-    lines = N.deck_lines(docs).where(non_empty("l.url") & non_empty("l.name") & non_empty("l.type"))
-    card_lines = (
-        lines.select(
-            "file_path",
-            clean_url("l.url").alias("card_id"),
-            F.struct(scrub("l.name").alias("card_name"), scrub("l.type").alias("card_type")).alias("v"),
-            F.struct("landed_at", "file_path", "pos", "line_pos").alias("o"),
-        )
-        .where(F.col("card_id") != "")
-        .groupBy("file_path", "card_id")
-        .agg(F.max_by("v", "o").alias("v"), F.max("o").alias("o"))
-    )
-    return {"entries": entries, "matches": matches, "card_lines": card_lines, "keys": keys}
+    return {"tournaments": docs.select("id", "landed_at", "file_path", "players", "matches"), "keys": keys}
 
 
 def append_documents(docs: DataFrame, state_dir: str, batch_id: int) -> None:
@@ -60,7 +41,7 @@ def append_documents(docs: DataFrame, state_dir: str, batch_id: int) -> None:
 
     The ``keys`` log comes last: documents count as processed once all their facts are there."""
     facts = document_facts(docs)
-    for name in FACTS:
+    for name in sorted(facts, key=lambda name: name == "keys"):
         facts[name].write.mode("overwrite").parquet(f"{state_dir}/{name}/batch={batch_id}")
 
 
@@ -82,35 +63,13 @@ def _fact(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{state_dir}/{name}")
 
 
-def current_paths(keys: DataFrame) -> DataFrame:
-    """File paths of the current version of each id, plus every empty-id row."""
-    keyed = keys.where(F.col("id") != "")
-    latest = keyed.groupBy("id").agg(F.max(F.struct("landed_at", "file_path")).alias("v")).select(
-        F.col("v.file_path").alias("file_path")
-    )
-    return latest.unionByName(keys.where(F.col("id") == "").select("file_path"))
-
-
 def counters_from_state(spark: SparkSession, state_dir: str, card_pages: DataFrame) -> DataFrame:
     """Best counters over every document recorded in the state."""
-    keys = _fact(spark, state_dir, "keys")
-    current = written(current_paths(keys), "current_paths")
-
-    def live(name: str) -> DataFrame:
-        return _fact(spark, state_dir, name).join(current, "file_path", "left_semi")
-
-    lines = live("card_lines")
-    cards = lines.groupBy("card_id").agg(F.max_by("v", "o").alias("v")).select(
-        "card_id", "v.card_name", "v.card_type"
-    )
-    decks = (
-        live("entries")
-        .groupBy("player_id", "tournament_id")
-        .agg(F.max_by("deck_comp", F.struct("landed_at", "file_path", "pos")).alias("deck_comp"))
-    )
+    current = current_documents(_fact(spark, state_dir, "tournaments"), keep_unkeyed=True)
+    cards = written(N.cards(current), "cards")
     flags = C.final_stage_flags(C.evolution_edges(cards, card_pages))
-    named = C.deck_archetypes(decks, written(C.final_names(cards, flags), "final_names"))
-    wl = M.winners_losers(live("matches"), named)
+    finals = written(C.final_names(cards, flags), "final_names")
+    wl = M.tournament_winners_losers(current.where(non_empty("id")), finals)
     return M.best_counters(M.smoothed_winrates(M.head_to_head(M.matchup_wins(wl))))
 
 

@@ -31,3 +31,8 @@ def test_refresh_adds_only_new_documents(spark, sf_small, tmp_path):
     counters = state.refresh_warehouse(spark, folder, docs, pages)
     assert state.processed_documents(spark, folder).count() == docs.count()
     assert sorted(counters.collect()) == sorted(metagame.best_counters(spark, sf_small).collect())
+
+
+def test_facts_are_stored_where_documents_are_read(spark, sf_small):
+    for fact in state.document_facts(read_documents(spark, sf_small)).values():
+        assert "Exchange" not in fact._jdf.queryExecution().executedPlan().toString()
